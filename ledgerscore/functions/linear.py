@@ -52,3 +52,16 @@ def argmin_sql(columns: list[str], labels: list[int]) -> str:
     best = f"least({', '.join(quote(c) for c in columns)})"
     cases = " ".join(f"WHEN {quote(c)} = {best} THEN {k}" for c, k in zip(columns, labels))
     return f"CAST(CASE {cases} END AS INT)"
+
+
+def discriminant_sql(columns: list[str], center: list[float]) -> str:
+    """|center|^2 - 2 * column . center.
+
+    Differs from the squared distance only by |column|^2, which is the same
+    for every centre, so it picks the same nearest centre.  It is linear in the
+    vector, so outlying vectors (|p| ~ 1e31) do not bury the centres' small
+    differences under the rounding of a 1e62 sum of squares.
+    """
+    constant = sum(float(v) * float(v) for v in center)
+    terms = [f"({quote(c)} * {double_literal(-2.0 * float(v))})" for c, v in zip(columns, center)]
+    return " + ".join([double_literal(constant), *terms])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.functions.numeric import RATIO_EPSILON, finite_or_zero
 from ledgerscore.functions.time import MS_PER_HOUR, whole_days_between
+from ledgerscore.operators.normalize import NORMALIZED_LEDGER_SQL
 
 # The five lending actions the features count, matched as exact lowercase strings.
 LENDING_ACTIONS = ("deposit", "borrow", "repay", "redeemunderlying", "liquidationcall")
@@ -301,3 +302,100 @@ def wallet_partials_with_unkeyed(tx: DataFrame) -> DataFrame:
     """Partials per wallet including one row for the null wallet, whose latest
     time still counts for the recency anchor (used by incremental jobs)."""
     return tx.groupBy("walletaddress").agg(*partial_aggregates())
+
+
+# Reference SQL (DuckDB dialect) for the feature table and its slices, used by
+# the tests to check the DataFrame plans above on the same input.
+
+_FIN = "CASE WHEN isfinite({x}) THEN {x} ELSE 0.0 END"
+
+
+def _fin(x: str) -> str:
+    return _FIN.format(x=x)
+
+
+WALLET_FEATURES_SQL = f"""
+WITH tx AS ({NORMALIZED_LEDGER_SQL}),
+anchor AS (SELECT max(ts_ms) AS a FROM tx),
+w AS (
+  SELECT walletaddress,
+         count(action) AS n_action, count(ts_ms) AS n_time,
+         min(ts_ms) AS first_ts, max(ts_ms) AS last_ts,
+         count(DISTINCT date) AS active_days, count(DISTINCT token) AS n_tokens,
+         min(date) AS first_date, max(date) AS last_date,
+         {", ".join(f"sum(CASE WHEN action = '{a}' THEN amount END) AS s_{a}" for a in LENDING_ACTIONS)},
+         {", ".join(f"count(*) FILTER (WHERE action = '{a}') AS n_{a}" for a in LENDING_ACTIONS)},
+         {", ".join(f"stddev_samp(CASE WHEN action = '{a}' THEN amount END) AS sd_{a}" for a in STDDEV_COLUMNS)}
+  FROM tx WHERE walletaddress IS NOT NULL GROUP BY walletaddress
+),
+t AS (
+  SELECT w.*, coalesce(CAST(last_date - first_date AS BIGINT) + 1, 1) AS duration,
+         {", ".join(f"{_fin(f'coalesce(s_{a}, 0.0)')} AS t_{a}" for a in LENDING_ACTIONS)},
+         (SELECT a FROM anchor) AS anchor_ts
+  FROM w
+)
+SELECT walletaddress,
+       n_action AS total_transactions,
+       active_days,
+       duration AS duration_days,
+       n_tokens AS unique_tokens_interacted,
+       n_action / duration AS transactions_per_day,
+       CASE WHEN n_time >= 2 THEN (last_ts - first_ts) / (n_time - 1) / 3600000.0 ELSE 0.0 END
+         AS avg_time_between_tx_hours,
+       coalesce(CAST(floor((anchor_ts - last_ts) / 86400000.0) AS BIGINT), 0) AS last_transaction_recency_days,
+       {", ".join(f"t_{a} AS {name}" for a, name in TOTAL_COLUMNS.items())},
+       {", ".join(f"n_{a} AS {name}" for a, name in COUNT_COLUMNS.items())},
+       {", ".join(f"CASE WHEN n_{a} > 0 THEN t_{a} / n_{a} ELSE 0.0 END AS {name}" for a, name in AVERAGE_COLUMNS.items())},
+       {_fin("t_borrow / (t_deposit + 1e-9)")} AS borrow_to_deposit_ratio,
+       {_fin("t_repay / (t_borrow + 1e-9)")} AS repay_to_borrow_ratio,
+       {_fin("t_redeemunderlying / (t_deposit + 1e-9)")} AS redeem_to_deposit_ratio,
+       t_borrow - t_repay AS net_borrow_repay,
+       {", ".join(f"CASE WHEN n_{a} >= 2 THEN {_fin(f'sd_{a}')} ELSE 0.0 END AS {name}" for a, name in STDDEV_COLUMNS.items())}
+FROM t
+"""
+
+
+def _slice_sql(*cols: str) -> str:
+    return f"SELECT walletaddress, {', '.join(cols)} FROM ({WALLET_FEATURES_SQL})"
+
+
+WALLET_ACTIVITY_STATS_SQL = _slice_sql(*ACTIVITY_COLUMNS)
+WALLET_TRANSACTION_COUNTS_SQL = _slice_sql("total_transactions")
+WALLET_ACTIVE_DAYS_SQL = _slice_sql("active_days")
+WALLET_DURATION_DAYS_SQL = _slice_sql("duration_days")
+WALLET_UNIQUE_TOKENS_SQL = _slice_sql("unique_tokens_interacted")
+WALLET_TX_PER_DAY_SQL = _slice_sql("transactions_per_day")
+WALLET_AVG_GAP_HOURS_SQL = _slice_sql("avg_time_between_tx_hours")
+WALLET_RECENCY_DAYS_SQL = _slice_sql("last_transaction_recency_days")
+WALLET_ACTION_TOTALS_SQL = _slice_sql(*TOTAL_COLUMNS.values())
+WALLET_ACTION_COUNTS_SQL = _slice_sql(*COUNT_COLUMNS.values())
+WALLET_ACTION_AVERAGES_SQL = _slice_sql(*AVERAGE_COLUMNS.values())
+WALLET_ACTION_STDDEV_SQL = _slice_sql(*STDDEV_COLUMNS.values())
+WALLET_FLOW_RATIOS_SQL = _slice_sql(*RATIO_COLUMNS)
+WALLET_NET_BORROW_REPAY_SQL = _slice_sql("net_borrow_repay")
+
+WALLET_REPORT_FEATURES_SQL = f"""
+WITH tx AS ({NORMALIZED_LEDGER_SQL}),
+w AS (
+  SELECT walletaddress, avg(amount) AS avg_amount,
+         {", ".join(f"{_fin(f'coalesce(sum(CASE WHEN action = {chr(39)}{a}{chr(39)} THEN amount END), 0.0)')} AS t_{a}" for a in LENDING_ACTIONS)},
+         count(*) FILTER (WHERE action = 'liquidationcall') AS n_liq
+  FROM tx WHERE walletaddress IS NOT NULL GROUP BY walletaddress
+)
+SELECT walletaddress,
+       {_fin("t_deposit + t_repay - t_borrow - t_redeemunderlying")} AS net_value_change,
+       {_fin("t_deposit / (t_borrow + 1e-9)")} AS deposit_to_borrow_ratio,
+       {_fin("avg_amount")} AS avg_transaction_value,
+       CAST(n_liq > 0 AS INTEGER) AS liquidation_flag
+FROM w
+"""
+WALLET_NET_VALUE_CHANGE_SQL = f"SELECT walletaddress, net_value_change FROM ({WALLET_REPORT_FEATURES_SQL})"
+WALLET_DEPOSIT_TO_BORROW_RATIO_SQL = f"SELECT walletaddress, deposit_to_borrow_ratio FROM ({WALLET_REPORT_FEATURES_SQL})"
+WALLET_AVG_TRANSACTION_VALUE_SQL = f"SELECT walletaddress, avg_transaction_value FROM ({WALLET_REPORT_FEATURES_SQL})"
+WALLET_LIQUIDATION_FLAG_SQL = f"SELECT walletaddress, liquidation_flag FROM ({WALLET_REPORT_FEATURES_SQL})"
+
+WALLET_FIRST_LAST_SEEN_SQL = f"""
+SELECT walletaddress, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms,
+       make_timestamp(min(ts_ms) * 1000) AS first_seen, make_timestamp(max(ts_ms) * 1000) AS last_seen
+FROM ({NORMALIZED_LEDGER_SQL}) WHERE walletaddress IS NOT NULL GROUP BY walletaddress
+"""

@@ -184,3 +184,106 @@ def payload_checks(raw: DataFrame) -> DataFrame:
         .when(F.col("action").isNull() | ~F.col("action").isin(*LENDING_ACTIONS), "unknown_action")
     )
     return staged.select("record_id", reason.alias("reason"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables, used by the tests to
+# check the DataFrame plans above on the same input.
+
+# Amount text -> double with the payload amount rules.
+_AMOUNT_SQL = """CASE
+    WHEN {t} IS NULL THEN 0.0
+    WHEN regexp_full_match({t}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
+      THEN coalesce(TRY_CAST(regexp_extract({t}, '([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?)', 1) AS DOUBLE),
+                    CASE WHEN ltrim({t}) LIKE '-%' THEN '-inf'::DOUBLE ELSE 'inf'::DOUBLE END)
+    WHEN regexp_full_match(lower({t}), '\\s*[+-]?(inf|infinity)\\s*')
+      THEN CASE WHEN ltrim({t}) LIKE '-%' THEN '-inf'::DOUBLE ELSE 'inf'::DOUBLE END
+    ELSE 0.0 END"""
+
+NORMALIZED_LEDGER_SQL = f"""
+WITH parsed AS (
+  SELECT *, if(json_valid(actionData), actionData, NULL) AS _json FROM lending_tx
+), objects AS (
+  SELECT *, if(json_type(_json) = 'OBJECT', _json, NULL) AS _obj FROM parsed
+), fields AS (
+  SELECT record_id, userWallet AS walletaddress, "timestamp" AS ts_ms, action,
+         json_extract_string(_obj, '$.amount') AS _amount_text,
+         json_type(_obj, '$.assetSymbol') AS _token_type,
+         json_extract_string(_obj, '$.assetSymbol') AS _token_text
+  FROM objects
+)
+SELECT record_id, walletaddress, ts_ms,
+       DATE '1970-01-01' + CAST(floor(ts_ms / 86400000.0) AS INTEGER) AS date,
+       action,
+       {_AMOUNT_SQL.format(t="_amount_text")} AS amount,
+       CASE WHEN _token_type IS NULL THEN 'UNKNOWN' ELSE _token_text END AS token
+FROM fields
+"""
+
+PAYLOAD_AMOUNT_SQL = f"""
+WITH parsed AS (
+  SELECT *, if(json_valid(actionData), actionData, NULL) AS _json FROM lending_tx
+), objects AS (
+  SELECT *, if(json_type(_json) = 'OBJECT', _json, NULL) AS _obj FROM parsed
+)
+SELECT record_id,
+       coalesce(json_type(_obj, '$.amount') IS NOT NULL AND json_type(_obj, '$.amount') <> 'NULL', false) AS has_amount,
+       {_AMOUNT_SQL.format(t="json_extract_string(_obj, '$.amount')")} AS amount
+FROM objects
+"""
+
+PAYLOAD_TOKEN_SQL = f"SELECT record_id, token FROM ({NORMALIZED_LEDGER_SQL})"
+
+UNION_PROTOCOL_LEDGERS_SQL = f"""
+SELECT 'lending_tx' AS source, record_id, walletaddress, ts_ms, date, action, amount, token
+FROM ({NORMALIZED_LEDGER_SQL})
+UNION ALL
+SELECT 'pool_events' AS source, CAST(event_id AS VARCHAR) AS record_id, "from" AS walletaddress,
+       "timestamp" AS ts_ms, DATE '1970-01-01' + CAST(floor("timestamp" / 86400000.0) AS INTEGER) AS date,
+       CASE actionType WHEN 'Deposit' THEN 'deposit' WHEN 'Withdraw' THEN 'redeemunderlying'
+            WHEN 'Borrow' THEN 'borrow' WHEN 'Repay' THEN 'repay'
+            WHEN 'LiquidationCall' THEN 'liquidationcall' ELSE actionType END AS action,
+       {_AMOUNT_SQL.format(t="value")} AS amount,
+       asset AS token
+FROM pool_events
+"""
+
+RESOLVE_WALLET_KEY_SQL = """
+SELECT 'lending_tx' AS source, record_id, 'userWallet' AS key_column, userWallet AS walletaddress FROM lending_tx
+UNION ALL
+SELECT 'pool_events', CAST(event_id AS VARCHAR), 'from', "from" FROM pool_events
+"""
+
+NORMALIZE_ASSET_AMOUNTS_SQL = f"""
+SELECT t.record_id, t.walletaddress, t.action, t.token, t.amount,
+       a.symbol IS NOT NULL AS listed,
+       CASE WHEN a.symbol IS NOT NULL THEN t.amount / pow(10.0, a.decimals) * a.usd_rate ELSE 0.0 END AS unit_amount
+FROM ({NORMALIZED_LEDGER_SQL}) t LEFT JOIN asset_units a ON t.token = a.symbol
+"""
+
+QUARANTINE_LEDGER_ROWS_SQL = f"""
+WITH parsed AS (
+  SELECT *, if(json_valid(actionData), actionData, NULL) AS _json FROM lending_tx
+), objects AS (
+  SELECT *, if(json_type(_json) = 'OBJECT', _json, NULL) AS _obj FROM parsed
+), checked AS (
+  SELECT record_id, userWallet, "timestamp" AS ts, action, _obj,
+         json_type(_obj, '$.amount') AS _amount_type,
+         json_extract_string(_obj, '$.amount') AS _amount_text
+  FROM objects
+), valued AS (
+  SELECT *, {_AMOUNT_SQL.format(t="_amount_text")} AS _amount FROM checked
+)
+SELECT record_id, CASE
+    WHEN userWallet IS NULL THEN 'null_wallet'
+    WHEN ts IS NULL THEN 'null_time'
+    WHEN ts < 1000000000000 THEN 'time_not_ms'
+    WHEN _obj IS NULL THEN 'payload_not_object'
+    WHEN _amount_type IS NULL OR _amount_type = 'NULL' THEN 'amount_missing'
+    WHEN (_amount = 0 AND NOT regexp_full_match(_amount_text, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*'))
+         OR NOT isfinite(_amount) THEN 'amount_unparseable'
+    WHEN action IS NULL OR action NOT IN ('deposit', 'borrow', 'repay', 'redeemunderlying', 'liquidationcall')
+      THEN 'unknown_action'
+  END AS reason
+FROM valued
+WHERE reason IS NOT NULL
+"""

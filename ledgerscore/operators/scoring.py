@@ -15,8 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerscore.functions.linear import argmin_sql, centred_dot_sql, scaled_sql, squared_distance_sql
+from ledgerscore.functions.linear import (
+    argmin_sql,
+    centred_dot_sql,
+    discriminant_sql,
+    scaled_sql,
+    squared_distance_sql,
+)
 from ledgerscore.functions.numeric import finite_or_zero
+from ledgerscore.operators.features import WALLET_FEATURES_SQL
 from ledgerscore.sources.model_store import FrozenModel
 
 # Score given when the model cannot place a wallet: no components, no
@@ -71,9 +78,17 @@ def with_projection(scaled: DataFrame, model: FrozenModel) -> DataFrame:
     return scaled.select("*", *cols)
 
 
+def _s(k: int) -> str:
+    return f"_s{k}"
+
+
 def with_distances(projected: DataFrame, model: FrozenModel) -> DataFrame:
+    """Squared distance to every centroid (_d), and the linear discriminant (_s)
+    that decides the nearest one."""
     ps = [_p(c) for c in range(model.n_components)]
-    cols = [F.expr(squared_distance_sql(ps, center)).alias(_d(k)) for k, center in zip(model.cluster_ids, model.centers)]
+    pairs = list(zip(model.cluster_ids, model.centers))
+    cols = [F.expr(squared_distance_sql(ps, center)).alias(_d(k)) for k, center in pairs]
+    cols += [F.expr(discriminant_sql(ps, center)).alias(_s(k)) for k, center in pairs]
     return projected.select("*", *cols)
 
 
@@ -82,7 +97,7 @@ def nearest_cluster(model: FrozenModel) -> Column:
     if model.is_neutral:
         return F.lit(None).cast("int")
     ids = sorted(model.cluster_ids)
-    return F.expr(argmin_sql([_d(k) for k in ids], ids))
+    return F.expr(argmin_sql([_s(k) for k in ids], ids))
 
 
 def band_score(model: FrozenModel, cluster: Column) -> Column:
@@ -168,18 +183,31 @@ def assign_clusters(features: DataFrame, model: FrozenModel, keep: list[str] | N
     return staged.select("walletaddress", *(keep or []), nearest_cluster(model).alias("cluster_id"))
 
 
-def score_features(features: DataFrame, model: FrozenModel) -> DataFrame:
+def score_features(features: DataFrame, model: FrozenModel, keep: list[str] | None = None) -> DataFrame:
     """walletaddress, cluster_id, score, is_fallback for every wallet of ``features``."""
-    clustered = assign_clusters(features, model)
+    clustered = assign_clusters(features, model, keep)
     score = band_score(model, F.col("cluster_id"))
     return clustered.select(
         "walletaddress",
+        *(keep or []),
         "cluster_id",
         F.coalesce(score, F.lit(NEUTRAL_SCORE)).cast("int").alias("score"),
         score.isNull().alias("is_fallback"),
     )
 
 
+def fallback_wallets(scores: DataFrame, model: FrozenModel) -> DataFrame:
+    """walletaddress, reason, score of the wallets that got the neutral score.
+
+    Rows are kept by exploding a zero- or one-element array rather than by a
+    filter: a predicate on the derived score would be pushed down through
+    every model stage and inline them all into the scan's predicate.
+    """
+    picked = F.when(F.col("is_fallback"), F.array(F.lit(1))).otherwise(F.array().cast("array<int>"))
+    kept = scores.select("walletaddress", "score", F.explode(picked).alias("_keep"))
+    return kept.select("walletaddress", fallback_reason(model).alias("reason"), "score")
+
+
 def fallback_reason(model: FrozenModel) -> Column:
     """Why a wallet got the neutral score (null when it was scored from a band)."""
     if not model.components:
@@ -223,3 +251,139 @@ def score_explanations(features: DataFrame, model: FrozenModel, top_n: int = 3)
         F.col("_e.x").alias("x"),
         F.col("_e.z").alias("z"),
     )
+
+
+# Reference SQL (DuckDB dialect): the frozen model applied to the feature
+# table with joins over the model tables, used by the tests to check the
+# compiled column arithmetic above.
+
+WALLET_CLUSTER_DISTANCES_SQL = f"""
+WITH feats AS ({WALLET_FEATURES_SQL}),
+long AS (UNPIVOT (SELECT * FROM feats) ON COLUMNS(* EXCLUDE (walletaddress)) INTO NAME feature VALUE x),
+aligned AS (
+  SELECT w.walletaddress, f.position, coalesce(CAST(l.x AS DOUBLE), 0.0) AS x, f.mean, f.scale, f.pca_mean
+  FROM (SELECT walletaddress FROM feats) w CROSS JOIN model_features f
+  LEFT JOIN long l ON l.walletaddress = w.walletaddress AND l.feature = f.feature
+),
+z AS (SELECT walletaddress, position, (x - mean) / scale AS z, pca_mean FROM aligned),
+p AS (
+  SELECT z.walletaddress, c.component, sum((z.z - z.pca_mean) * c.loadings[z.position + 1]) AS p
+  FROM z CROSS JOIN model_components c GROUP BY z.walletaddress, c.component
+),
+d AS (
+  SELECT p.walletaddress, k.cluster_id,
+         sum((p.p - k.center[p.component + 1]) * (p.p - k.center[p.component + 1])) AS sq_distance,
+         sum(k.center[p.component + 1] * k.center[p.component + 1] - 2 * p.p * k.center[p.component + 1]) AS discriminant
+  FROM p CROSS JOIN model_centroids k GROUP BY p.walletaddress, k.cluster_id
+)
+SELECT walletaddress, cluster_id, sq_distance,
+       row_number() OVER (PARTITION BY walletaddress ORDER BY discriminant, cluster_id) = 1 AS is_nearest
+FROM d
+"""
+
+ASSIGN_CLUSTERS_SQL = f"""
+SELECT w.walletaddress, d.cluster_id
+FROM ({WALLET_FEATURES_SQL}) w
+LEFT JOIN ({WALLET_CLUSTER_DISTANCES_SQL}) d ON d.walletaddress = w.walletaddress AND d.is_nearest
+"""
+
+SCORE_LEDGER_SQL = f"""
+SELECT a.walletaddress, a.cluster_id,
+       CAST(coalesce(round_even((b.score_min + b.score_max) / 2.0, 0), 500) AS INTEGER) AS score,
+       b.cluster_id IS NULL AS is_fallback
+FROM ({ASSIGN_CLUSTERS_SQL}) a LEFT JOIN model_bands b ON a.cluster_id = b.cluster_id
+"""
+
+WALLET_CLUSTER_BAND_SQL = f"""
+SELECT a.walletaddress, a.cluster_id, b.score_min, b.score_max
+FROM ({ASSIGN_CLUSTERS_SQL}) a LEFT JOIN model_bands b ON a.cluster_id = b.cluster_id
+"""
+
+BAND_MIDPOINT_SCORES_SQL = """
+SELECT cluster_id, CAST(round_even((score_min + score_max) / 2.0, 0) AS INTEGER) AS score FROM model_bands
+"""
+
+NEUTRAL_FALLBACK_SCORES_SQL = f"""
+SELECT walletaddress,
+       CASE WHEN (SELECT count(*) FROM model_components) = 0 THEN 'no_components'
+            WHEN (SELECT count(*) FROM model_centroids) = 0 THEN 'no_centroids'
+            ELSE 'no_band' END AS reason,
+       score
+FROM ({SCORE_LEDGER_SQL}) WHERE is_fallback
+"""
+
+CLUSTER_SIZES_SQL = f"""
+SELECT k.cluster_id, count(a.walletaddress) AS n_wallets,
+       count(a.walletaddress) / (SELECT count(*) FROM ({WALLET_FEATURES_SQL})) AS share
+FROM model_centroids k LEFT JOIN ({ASSIGN_CLUSTERS_SQL}) a ON a.cluster_id = k.cluster_id
+GROUP BY k.cluster_id
+"""
+
+SCORE_DISTRIBUTION_SQL = f"""
+SELECT score, cluster_id, count(*) AS n_wallets, count(*) / sum(count(*)) OVER () AS share
+FROM ({SCORE_LEDGER_SQL}) GROUP BY score, cluster_id
+"""
+
+MODEL_WCSS_SQL = f"""
+SELECT k.cluster_id, count(d.walletaddress) AS n_wallets, coalesce(sum(d.sq_distance), 0.0) AS wcss
+FROM model_centroids k
+LEFT JOIN ({WALLET_CLUSTER_DISTANCES_SQL}) d ON d.cluster_id = k.cluster_id AND d.is_nearest
+GROUP BY k.cluster_id
+"""
+
+LIQUIDATED_WALLET_REPORT_SQL = f"""
+SELECT f.walletaddress, f.count_liquidationcall, f.total_borrow_amount, f.total_repay_amount, s.score, s.cluster_id
+FROM ({WALLET_FEATURES_SQL}) f JOIN ({SCORE_LEDGER_SQL}) s ON s.walletaddress = f.walletaddress
+WHERE f.count_liquidationcall > 0
+"""
+
+RESCORE_REVIEW_WALLETS_SQL = f"""
+SELECT r.wallet, r.n_reasons, s.cluster_id, s.score, s.is_fallback
+FROM (SELECT wallet, count(*) AS n_reasons FROM review_wallets GROUP BY wallet) r
+LEFT JOIN ({SCORE_LEDGER_SQL}) s ON s.walletaddress = r.wallet
+"""
+
+EXTREME_WALLETS_SQL = f"""
+WITH s AS ({SCORE_LEDGER_SQL}),
+high AS (SELECT 'high' AS side, row_number() OVER (ORDER BY score DESC, walletaddress) AS rank, walletaddress, score, cluster_id FROM s),
+low AS (SELECT 'low' AS side, row_number() OVER (ORDER BY score ASC, walletaddress) AS rank, walletaddress, score, cluster_id FROM s)
+SELECT side, CAST(rank AS INTEGER) AS rank, walletaddress, score, cluster_id FROM high WHERE rank <= 10
+UNION ALL
+SELECT side, CAST(rank AS INTEGER), walletaddress, score, cluster_id FROM low WHERE rank <= 10
+"""
+
+CLUSTER_FEATURE_PROFILE_SQL = f"""
+WITH feats AS ({WALLET_FEATURES_SQL}),
+long AS (UNPIVOT (SELECT * FROM feats) ON COLUMNS(* EXCLUDE (walletaddress)) INTO NAME feature VALUE x),
+z AS (
+  SELECT w.walletaddress, f.position, f.feature, (coalesce(CAST(l.x AS DOUBLE), 0.0) - f.mean) / f.scale AS z
+  FROM (SELECT walletaddress FROM feats) w CROSS JOIN model_features f
+  LEFT JOIN long l ON l.walletaddress = w.walletaddress AND l.feature = f.feature
+)
+SELECT a.cluster_id, z.position, z.feature, avg(z.z) AS mean_z
+FROM z JOIN ({ASSIGN_CLUSTERS_SQL}) a ON a.walletaddress = z.walletaddress
+WHERE a.cluster_id IS NOT NULL
+GROUP BY a.cluster_id, z.position, z.feature
+"""
+
+CLUSTER_GOODNESS_SQL = f"""
+SELECT p.cluster_id, sum(coalesce(w.weight, 0.0) * p.mean_z) AS goodness
+FROM ({CLUSTER_FEATURE_PROFILE_SQL}) p LEFT JOIN score_weights w ON w.feature = p.feature
+GROUP BY p.cluster_id
+"""
+
+RANK_SCORE_BANDS_SQL = f"""
+WITH g AS ({CLUSTER_GOODNESS_SQL}),
+r AS (SELECT cluster_id, goodness, CAST(row_number() OVER (ORDER BY goodness, cluster_id) - 1 AS INTEGER) AS rank,
+             count(*) OVER () AS k FROM g),
+b AS (SELECT cluster_id, goodness, rank, CAST(floor(1000 * rank / k) AS INTEGER) AS score_min,
+             CAST(CASE WHEN rank = k - 1 THEN 1000 ELSE floor(1000 * (rank + 1) / k) - 1 END AS INTEGER) AS score_max FROM r)
+SELECT *, CAST(round_even((score_min + score_max) / 2.0, 0) AS INTEGER) AS score FROM b
+"""
+
+DISTINCTIVE_CLUSTER_FEATURES_SQL = f"""
+SELECT cluster_id, CAST(rank AS INTEGER) AS rank, feature, mean_z FROM (
+  SELECT *, row_number() OVER (PARTITION BY cluster_id ORDER BY abs(mean_z) DESC, feature) AS rank
+  FROM ({CLUSTER_FEATURE_PROFILE_SQL})
+) WHERE rank <= 5
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.functions.numeric import finite_or_zero
 from ledgerscore.operators.features import FEATURE_COLUMNS
+from ledgerscore.operators.normalize import NORMALIZED_LEDGER_SQL as _TX
 
 # Actions summed into daily flows and their output column.
 FLOW_COLUMNS = {"deposit": "deposit", "borrow": "borrow", "repay": "repay", "redeemunderlying": "redeem"}
@@ -76,3 +77,40 @@ def approx_feature_quantiles(features: DataFrame, accuracy: int = 10_000) -> Dat
     return per_feature.select(
         "feature", F.explode(F.arrays_zip(qs.alias("quantile"), F.col("values").alias("value"))).alias("z")
     ).select("feature", F.col("z.quantile").alias("quantile"), F.col("z.value").alias("value"))
+
+
+# Reference SQL (DuckDB dialect) for the daily series, used by the tests.
+
+WALLET_DAILY_FLOWS_SQL = f"""
+WITH d AS (
+  SELECT walletaddress, date, count(*) AS n_rows,
+         {", ".join(f"coalesce(sum(amount) FILTER (WHERE action = '{a}'), 0.0) AS s_{n}" for a, n in FLOW_COLUMNS.items())}
+  FROM ({_TX}) WHERE walletaddress IS NOT NULL AND ts_ms IS NOT NULL GROUP BY walletaddress, date
+), f AS (
+  SELECT walletaddress, date, n_rows,
+         {", ".join(f"CASE WHEN isfinite(s_{n}) THEN s_{n} ELSE 0.0 END AS {n}" for n in FLOW_COLUMNS.values())}
+  FROM d
+)
+SELECT *, CASE WHEN isfinite(deposit + repay - borrow - redeem) THEN deposit + repay - borrow - redeem ELSE 0.0 END AS net_flow
+FROM f
+"""
+
+WALLET_DEPOSIT_MOVING_AVERAGE_SQL = f"""
+SELECT a.walletaddress, a.date, sum(b.deposit) / 7.0 AS deposit_ma_7d, CAST(count(*) AS INTEGER) AS days_with_rows
+FROM ({WALLET_DAILY_FLOWS_SQL}) a JOIN ({WALLET_DAILY_FLOWS_SQL}) b
+  ON a.walletaddress = b.walletaddress AND b.date BETWEEN a.date - 6 AND a.date
+GROUP BY a.walletaddress, a.date
+"""
+
+WALLET_NET_FLOW_VOLATILITY_SQL = f"""
+SELECT walletaddress, count(*) AS n_days,
+       CASE WHEN isfinite(avg(net_flow)) THEN avg(net_flow) ELSE 0.0 END AS mean_net_flow,
+       CASE WHEN count(*) >= 2 AND isfinite(stddev_samp(net_flow)) THEN stddev_samp(net_flow) ELSE 0.0 END AS net_flow_volatility
+FROM ({WALLET_DAILY_FLOWS_SQL}) GROUP BY walletaddress
+"""
+
+TIMESERIES_SQL_CASES = [
+    ("wallet_daily_flows", WALLET_DAILY_FLOWS_SQL, ["walletaddress", "date"]),
+    ("wallet_deposit_moving_average", WALLET_DEPOSIT_MOVING_AVERAGE_SQL, ["walletaddress", "date"]),
+    ("wallet_net_flow_volatility", WALLET_NET_FLOW_VOLATILITY_SQL, ["walletaddress"]),
+]

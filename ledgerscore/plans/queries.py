@@ -316,10 +316,7 @@ def score_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def neutral_fallback_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = load_model(spark, tables_dir)
-    scores = score_ledger_table(_tx(spark, tables_dir), model)
-    return scores.filter(F.col("is_fallback")).select(
-        "walletaddress", scoring.fallback_reason(model).alias("reason"), "score"
-    )
+    return scoring.fallback_wallets(score_ledger_table(_tx(spark, tables_dir), model), model)
 
 
 def wallet_score_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,10 +335,9 @@ def liquidated_wallet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = load_model(spark, tables_dir)
     features = _features(spark, tables_dir)
     liquidated = features.filter(F.col("count_liquidationcall") > 0)
-    scored = scoring.score_features(liquidated, model)
-    return liquidated.select("walletaddress", "count_liquidationcall", "total_borrow_amount", "total_repay_amount").join(
-        scored.select("walletaddress", "score", "cluster_id"), "walletaddress"
-    )
+    keep = ["count_liquidationcall", "total_borrow_amount", "total_repay_amount"]
+    scored = scoring.score_features(liquidated, model, keep)
+    return scored.select("walletaddress", *keep, "score", "cluster_id")
 
 
 def export_scores_object(spark: SparkSession, tables_dir: str) -> DataFrame:
