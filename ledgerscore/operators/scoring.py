@@ -387,3 +387,5 @@ SELECT cluster_id, CAST(rank AS INTEGER) AS rank, feature, mean_z FROM (
   FROM ({CLUSTER_FEATURE_PROFILE_SQL})
 ) WHERE rank <= 5
 """
+
+EXPORTED_SCORES_SQL = f"SELECT walletaddress, score FROM ({SCORE_LEDGER_SQL})"
