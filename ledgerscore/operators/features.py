@@ -122,30 +122,30 @@ def latest_event_time(tx: DataFrame) -> Column:
     return tx.select(F.max("ts_ms")).scalar()
 
 
-def finalize_features(partials: DataFrame, anchor: Column, keep: list[str] | None = None) -> DataFrame:
-    """The 28 features (in model order) from wallet partials and the recency anchor.
-
-    Three projections: sanitise the totals, derive raw features from them,
-    sanitise the derived values.  Each guard reads a column produced by the
-    previous stage, so no expression is copied into another.  ``keep`` names
-    extra partial columns to carry through after the features.
-    """
-    keep = list(keep or [])
-    moments = [f"{m}_{a}" for a in STDDEV_COLUMNS for m in ("m2",)]
-    stage1 = partials.select(
-        "walletaddress",
-        "n_action",
-        "n_time",
-        "first_ts",
-        "last_ts",
+_FINALIZE_CACHE: dict[tuple[str, ...], list[list[Column]]] = {}
+
+
+def _finalize_stages(keep: tuple[str, ...]) -> list[list[Column]]:
+    """Column lists of the three finalize projections (built once per ``keep``)."""
+    hit = _FINALIZE_CACHE.get(keep)
+    if hit is not None:
+        return hit
+    moments = [f"m2_{a}" for a in STDDEV_COLUMNS]
+    stage1 = [
+        F.col("walletaddress"),
+        F.col("n_action"),
+        F.col("n_time"),
+        F.col("first_ts"),
+        F.col("last_ts"),
+        F.col("_anchor"),
         F.coalesce(F.size("days"), F.lit(0)).cast("long").alias("_active_days"),
         F.coalesce(F.size("tokens"), F.lit(0)).cast("long").alias("_tokens"),
         F.coalesce(F.datediff(F.col("last_date"), F.col("first_date")) + 1, F.lit(1)).cast("long").alias("_duration"),
         *[finite_or_zero(F.col(f"sum_{a}")).alias(f"_tot_{a}") for a in LENDING_ACTIONS],
         *[F.col(f"n_{a}") for a in LENDING_ACTIONS],
-        *moments,
-        *keep,
-    )
+        *[F.col(m) for m in moments],
+        *[F.col(c) for c in keep],
+    ]
     avg_gap = (F.col("last_ts") - F.col("first_ts")).cast("double") / (F.col("n_time") - 1).cast("double") / F.lit(
         float(MS_PER_HOUR)
     )
@@ -156,7 +156,9 @@ def finalize_features(partials: DataFrame, anchor: Column, keep: list[str] | Non
         "unique_tokens_interacted": F.col("_tokens"),
         "transactions_per_day": F.col("n_action") / F.col("_duration"),
         "avg_time_between_tx_hours": F.when(F.col("n_time") >= 2, avg_gap).otherwise(F.lit(0.0)),
-        "last_transaction_recency_days": F.coalesce(whole_days_between(anchor, F.col("last_ts")), F.lit(0)).cast("long"),
+        "last_transaction_recency_days": F.coalesce(
+            whole_days_between(F.col("_anchor"), F.col("last_ts")), F.lit(0)
+        ).cast("long"),
     }
     for a, name in TOTAL_COLUMNS.items():
         raw[name] = F.col(f"_tot_{a}")
@@ -172,11 +174,26 @@ def finalize_features(partials: DataFrame, anchor: Column, keep: list[str] | Non
     for a, name in STDDEV_COLUMNS.items():
         var = F.col(f"m2_{a}") / (F.col(f"n_{a}") - 1).cast("double")
         raw[name] = F.when(F.col(f"n_{a}") >= 2, F.sqrt(var)).otherwise(F.lit(0.0))
-    stage2 = stage1.select("walletaddress", *[raw[c].alias(c) for c in FEATURE_COLUMNS], *keep)
-    final = [
-        F.col(c) if c in LONG_FEATURES else finite_or_zero(F.col(c)).alias(c) for c in FEATURE_COLUMNS
+    stage2 = [F.col("walletaddress"), *[raw[c].alias(c) for c in FEATURE_COLUMNS], *[F.col(c) for c in keep]]
+    stage3 = [
+        F.col("walletaddress"),
+        *[F.col(c) if c in LONG_FEATURES else finite_or_zero(F.col(c)).alias(c) for c in FEATURE_COLUMNS],
+        *[F.col(c) for c in keep],
     ]
-    return stage2.select("walletaddress", *final, *keep)
+    _FINALIZE_CACHE[keep] = [stage1, stage2, stage3]
+    return _FINALIZE_CACHE[keep]
+
+
+def finalize_features(partials: DataFrame, anchor: Column, keep: list[str] | None = None) -> DataFrame:
+    """The 28 features (in model order) from wallet partials and the recency anchor.
+
+    Three projections: sanitise the totals, derive raw features from them,
+    sanitise the derived values.  Each guard reads a column produced by the
+    previous stage, so no expression is copied into another.  ``keep`` names
+    extra partial columns to carry through after the features.
+    """
+    stage1, stage2, stage3 = _finalize_stages(tuple(keep or []))
+    return partials.withColumn("_anchor", anchor).select(*stage1).select(*stage2).select(*stage3)
 
 
 def build_wallet_features(tx: DataFrame) -> DataFrame:

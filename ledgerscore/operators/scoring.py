@@ -119,14 +119,48 @@ def band_limits(model: FrozenModel, cluster: Column) -> tuple[Column, Column]:
     return (none if lo_expr is None else lo_expr.cast("int"), none if hi_expr is None else hi_expr.cast("int"))
 
 
-def model_stages(features: DataFrame, model: FrozenModel, keep: list[str] | None = None) -> DataFrame:
-    """Aligned, scaled, projected and distance columns next to ``walletaddress``."""
-    staged = with_aligned(features, model, keep)
-    staged = with_scaled(staged, model)
+# Stage column lists per model, reused across plans: building them costs one
+# call into the JVM per column, which matters for jobs that score repeatedly.
+_STAGE_CACHE: dict[tuple, tuple[FrozenModel, list[list[Column]]]] = {}
+
+
+def _stage_columns(model: FrozenModel, present: tuple[str, ...]) -> list[list[Column]]:
+    key = (id(model), present)
+    hit = _STAGE_CACHE.get(key)
+    if hit is not None and hit[0] is model:
+        return hit[1]
+    stages = [aligned_columns_for(present, model)]
+    stages.append([F.expr(scaled_sql(_x(i), m, sc)).alias(_z(i)) for i, (m, sc) in enumerate(zip(model.means, model.scales))])
     if model.components:
-        staged = with_projection(staged, model)
+        zs = [_z(i) for i in range(model.n_features)]
+        stages.append(
+            [F.expr(centred_dot_sql(zs, model.pca_means, w)).alias(_p(c)) for c, w in enumerate(model.components)]
+        )
     if not model.is_neutral:
-        staged = with_distances(staged, model)
+        ps = [_p(c) for c in range(model.n_components)]
+        pairs = list(zip(model.cluster_ids, model.centers))
+        stages.append(
+            [F.expr(squared_distance_sql(ps, center)).alias(_d(k)) for k, center in pairs]
+            + [F.expr(discriminant_sql(ps, center)).alias(_s(k)) for k, center in pairs]
+        )
+    _STAGE_CACHE[key] = (model, stages)
+    return stages
+
+
+def aligned_columns_for(present: tuple[str, ...], model: FrozenModel) -> list[Column]:
+    names = set(present)
+    return [
+        finite_or_zero(F.col(f"`{name}`") if name in names else F.lit(0.0)).alias(_x(i))
+        for i, name in enumerate(model.features)
+    ]
+
+
+def model_stages(features: DataFrame, model: FrozenModel, keep: list[str] | None = None) -> DataFrame:
+    """Aligned, scaled, projected and distance columns next to ``walletaddress``."""
+    stages = _stage_columns(model, tuple(features.columns))
+    staged = features.select("walletaddress", *(keep or []), *stages[0])
+    for cols in stages[1:]:
+        staged = staged.select("*", *cols)
     return staged
 
 

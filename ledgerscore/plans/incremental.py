@@ -6,8 +6,8 @@ State layout under ``state_dir``:
 * ``partials/day=<YYYY-MM-DD>``  wallet partial aggregates after that day
   (the null wallet kept as one row, since its latest time still moves the
   recency anchor of every wallet)
-* ``scores/day=<YYYY-MM-DD>``    the scores table after that day
-* ``merged/day=<YYYY-MM-DD>``    commit marker, written last
+* ``scores/day=<YYYY-MM-DD>``    the scores table after that day; its
+  ``_SUCCESS`` file, written when the job commits, marks the day merged
 
 A day is merged from the state of the previous committed day, so re-running
 a day (after a crash, or on purpose) recomputes the same result and never
@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerscore.operators.features import finalize_features, merge_partials, wallet_partials_with_unkeyed
@@ -30,13 +30,31 @@ from ledgerscore.operators.scoring import score_features
 from ledgerscore.sources import ledger as src
 from ledgerscore.sources.model_store import FrozenModel, load_model
 from ledgerscore.sources.schemas import SCORES_SCHEMA
-from ledgerscore.sources.storage import child_names, fresh_dir
+from ledgerscore.sources.storage import child_names, fresh_dir, path_exists
+
+
+def _ingest_day() -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_micros("createdAt") / F.lit(86_400_000_000)).cast("int"))
 
 
 def ingestion_days(raw: DataFrame) -> list[dt.date]:
     """Distinct UTC ingestion days of the ledger, oldest first (one per calendar day)."""
-    day = F.date_from_unix_date(F.floor(F.unix_micros("createdAt") / F.lit(86_400_000_000)).cast("int"))
-    return [r[0] for r in raw.select(day.alias("d")).distinct().orderBy("d").collect() if r[0] is not None]
+    return [d for d, _ in day_anchors(raw)]
+
+
+def day_anchors(raw: DataFrame) -> list[tuple[dt.date, int | None]]:
+    """(ingestion day, recency anchor after merging it), oldest first.
+
+    One aggregate gives each day's latest event time (at most one row per
+    calendar day); the anchor after a day is the running maximum.
+    """
+    per_day = raw.groupBy(_ingest_day().alias("d")).agg(F.max("timestamp").alias("m")).collect()
+    out, anchor = [], None
+    for r in sorted((r for r in per_day if r["d"] is not None), key=lambda r: r["d"]):
+        if r["m"] is not None:
+            anchor = r["m"] if anchor is None else max(anchor, r["m"])
+        out.append((r["d"], anchor))
+    return out
 
 
 def _day_filter(day: dt.date):
@@ -49,7 +67,12 @@ def _day_filter(day: dt.date):
 
 
 def committed_days(spark: SparkSession, state_dir: str) -> list[str]:
-    return [n.split("=", 1)[1] for n in child_names(spark, os.path.join(state_dir, "merged")) if n.startswith("day=")]
+    scores = os.path.join(state_dir, "scores")
+    return [
+        n.split("=", 1)[1]
+        for n in child_names(spark, scores)
+        if n.startswith("day=") and path_exists(spark, os.path.join(scores, n, "_SUCCESS"))
+    ]
 
 
 def scores_from_partials(partials: DataFrame, model: FrozenModel) -> DataFrame:
@@ -60,33 +83,41 @@ def scores_from_partials(partials: DataFrame, model: FrozenModel) -> DataFrame:
 
 
 def merge_day(
-    spark: SparkSession, raw: DataFrame, model: FrozenModel, state_dir: str, day: dt.date, previous: str | None
+    spark: SparkSession,
+    raw: DataFrame,
+    model: FrozenModel,
+    state_dir: str,
+    day: dt.date,
+    anchor: int | None,
+    previous: str | None,
 ) -> None:
-    """Merge one ingestion day into the state committed for ``previous``."""
+    """Merge one ingestion day into the state committed for ``previous``.
+
+    The day's recency anchor is stored as a column of the merged partials, so
+    the scoring plan reads it as data and compiles to the same code every day.
+    """
     tag = f"day={day.isoformat()}"
     batch = wallet_partials_with_unkeyed(normalize_ledger(raw.filter(_day_filter(day))))
     if previous is None:
         merged = batch
     else:
-        old = spark.read.parquet(os.path.join(state_dir, "partials", f"day={previous}"))
+        old = spark.read.parquet(os.path.join(state_dir, "partials", f"day={previous}")).drop("_anchor")
         merged = merge_partials(old, batch)
     partials_path = os.path.join(state_dir, "partials", tag)
-    merged.write.mode("overwrite").parquet(partials_path)
-    partials = spark.read.parquet(partials_path)
-    scores_from_partials(partials, model).write.mode("overwrite").parquet(os.path.join(state_dir, "scores", tag))
-    spark.createDataFrame([(day.isoformat(),)], "day string").write.mode("overwrite").parquet(
-        os.path.join(state_dir, "merged", tag)
-    )
+    merged.withColumn("_anchor", F.lit(anchor).cast("long")).write.mode("overwrite").parquet(partials_path)
+    partials = spark.read.parquet(partials_path).filter(F.col("walletaddress").isNotNull())
+    scores = score_features(finalize_features(partials, F.col("_anchor")), model)
+    scores.write.mode("overwrite").parquet(os.path.join(state_dir, "scores", tag))
 
 
 def run_upsert(spark: SparkSession, raw: DataFrame, model: FrozenModel, state_dir: str) -> DataFrame:
     """Merge every not yet committed ingestion day, oldest first; return the current scores."""
     done = set(committed_days(spark, state_dir))
     previous = max(done) if done else None
-    for day in ingestion_days(raw):
+    for day, anchor in day_anchors(raw):
         if day.isoformat() in done:
             continue
-        merge_day(spark, raw, model, state_dir, day, previous)
+        merge_day(spark, raw, model, state_dir, day, anchor, previous)
         previous = day.isoformat()
     if previous is None:
         return spark.createDataFrame([], SCORES_SCHEMA)
