@@ -485,3 +485,13 @@ def train_and_score_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     save_model_tables(model_to_tables(spark, trained.model), model_dir)
     scores = scoring.score_features(trained.features, load_model(spark, model_dir))
     return materialize(scores, os.path.join(work, "scores"))
+
+
+def supervised_score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Liquidation-risk score learned from features before a time cut, with the
+    held-out area under ROC as a column."""
+    from ledgerscore.operators.supervised import fit_liquidation_score, liquidation_training_table
+
+    table = materialize(liquidation_training_table(_tx(spark, tables_dir)), fresh_dir(spark, "liquidation-training"))
+    scored, auc = fit_liquidation_score(table)
+    return scored.withColumn("holdout_auc", F.lit(auc).cast("double"))
