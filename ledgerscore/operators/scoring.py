@@ -423,3 +423,14 @@ SELECT cluster_id, CAST(rank AS INTEGER) AS rank, feature, mean_z FROM (
 """
 
 EXPORTED_SCORES_SQL = f"SELECT walletaddress, score FROM ({SCORE_LEDGER_SQL})"
+
+FEATURE_DRIFT_SQL = f"""
+WITH feats AS ({WALLET_FEATURES_SQL}),
+long AS (UNPIVOT (SELECT * FROM feats) ON COLUMNS(* EXCLUDE (walletaddress)) INTO NAME feature VALUE x),
+stats AS (SELECT feature, avg(CAST(x AS DOUBLE)) AS ledger_mean, stddev_pop(CAST(x AS DOUBLE)) AS ledger_std FROM long GROUP BY feature)
+SELECT f.position, f.feature, f.mean AS model_mean, f.scale AS model_scale,
+       coalesce(s.ledger_mean, 0.0) AS ledger_mean, coalesce(s.ledger_std, 0.0) AS ledger_std,
+       (coalesce(s.ledger_mean, 0.0) - f.mean) / f.scale AS mean_shift,
+       coalesce(s.ledger_std, 0.0) / f.scale AS scale_ratio
+FROM model_features f LEFT JOIN stats s ON s.feature = f.feature
+"""

@@ -495,3 +495,8 @@ def supervised_score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = materialize(liquidation_training_table(_tx(spark, tables_dir)), fresh_dir(spark, "liquidation-training"))
     scored, auc = fit_liquidation_score(table)
     return scored.withColumn("holdout_auc", F.lit(auc).cast("double"))
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger's feature statistics against the frozen model's training statistics."""
+    return segments.feature_drift(_features(spark, tables_dir), load_model(spark, tables_dir))
