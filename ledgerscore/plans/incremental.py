@@ -1,19 +1,22 @@
 """Incremental daily scoring: merge each ingestion day into a maintained
 wallet state and rewrite the scores, instead of rebuilding from the ledger.
 
-State layout under ``state_dir``:
+State layout under ``state_dir``, one ``run=<id>`` folder per attempt:
 
-* ``partials/day=<YYYY-MM-DD>``  wallet partial aggregates after that day
-  (the null wallet kept as one row, since its latest time still moves the
-  recency anchor of every wallet)
-* ``scores/day=<YYYY-MM-DD>``    the scores table after that day; its
-  ``_SUCCESS`` file, written when the job commits, marks the day merged
+* ``day=<YYYY-MM-DD>/run=<id>/partials``  wallet partial aggregates after that
+  day (the null wallet kept as one row, since its latest time still moves
+  the recency anchor of every wallet)
+* ``day=<YYYY-MM-DD>/run=<id>/scores``    the scores table after that day;
+  its ``_SUCCESS`` file, written when the job commits, marks the day merged
 
 A day is merged from the state of the previous committed day, so re-running
 a day (after a crash, or on purpose) recomputes the same result and never
-counts its rows twice; a committed day is skipped.  Each batch reads only
-its own ingestion day from the ledger: the ledger arrives in ingestion
-order, so the ``createdAt`` range filter prunes Parquet row groups.
+counts its rows twice; a committed day is skipped.  Attempts never
+overwrite each other: an abandoned attempt's folder is simply never read.
+
+Each batch reads only its own ingestion day from the ledger: the ledger
+arrives in ingestion order, so the ``createdAt`` range filter prunes
+Parquet row groups.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from ledgerscore.operators.scoring import score_features
 from ledgerscore.sources import ledger as src
 from ledgerscore.sources.model_store import FrozenModel, load_model
 from ledgerscore.sources.schemas import SCORES_SCHEMA
-from ledgerscore.sources.storage import child_names, fresh_dir, path_exists
+from ledgerscore.sources.storage import child_names, fresh_dir, new_run_dir, path_exists
 
 
 def _ingest_day() -> Column:
@@ -66,13 +69,19 @@ def _day_filter(day: dt.date):
     return (created >= F.timestamp_micros(F.lit(micros_lo))) & (created < F.timestamp_micros(F.lit(micros_hi)))
 
 
+def committed_run_of_day(spark: SparkSession, state_dir: str, day: str) -> str | None:
+    """The committed attempt folder of ``day`` (``YYYY-MM-DD``), if any."""
+    day_dir = os.path.join(state_dir, f"day={day}")
+    for name in child_names(spark, day_dir):
+        run = os.path.join(day_dir, name)
+        if name.startswith("run=") and path_exists(spark, os.path.join(run, "scores", "_SUCCESS")):
+            return run
+    return None
+
+
 def committed_days(spark: SparkSession, state_dir: str) -> list[str]:
-    scores = os.path.join(state_dir, "scores")
-    return [
-        n.split("=", 1)[1]
-        for n in child_names(spark, scores)
-        if n.startswith("day=") and path_exists(spark, os.path.join(scores, n, "_SUCCESS"))
-    ]
+    days = [n.split("=", 1)[1] for n in child_names(spark, state_dir) if n.startswith("day=")]
+    return [d for d in days if committed_run_of_day(spark, state_dir, d) is not None]
 
 
 def scores_from_partials(partials: DataFrame, model: FrozenModel) -> DataFrame:
@@ -96,18 +105,21 @@ def merge_day(
     The day's recency anchor is stored as a column of the merged partials, so
     the scoring plan reads it as data and compiles to the same code every day.
     """
-    tag = f"day={day.isoformat()}"
+    run = new_run_dir(os.path.join(state_dir, f"day={day.isoformat()}"))
     batch = wallet_partials_with_unkeyed(normalize_ledger(raw.filter(_day_filter(day))))
     if previous is None:
         merged = batch
     else:
-        old = spark.read.parquet(os.path.join(state_dir, "partials", f"day={previous}")).drop("_anchor")
+        previous_run = committed_run_of_day(spark, state_dir, previous)
+        if previous_run is None:
+            raise RuntimeError(f"day {previous} has no committed state to merge onto")
+        old = spark.read.parquet(os.path.join(previous_run, "partials")).drop("_anchor")
         merged = merge_partials(old, batch)
-    partials_path = os.path.join(state_dir, "partials", tag)
-    merged.withColumn("_anchor", F.lit(anchor).cast("long")).write.mode("overwrite").parquet(partials_path)
+    partials_path = os.path.join(run, "partials")
+    merged.withColumn("_anchor", F.lit(anchor).cast("long")).write.parquet(partials_path)
     partials = spark.read.parquet(partials_path).filter(F.col("walletaddress").isNotNull())
     scores = score_features(finalize_features(partials, F.col("_anchor")), model)
-    scores.write.mode("overwrite").parquet(os.path.join(state_dir, "scores", tag))
+    scores.write.parquet(os.path.join(run, "scores"))
 
 
 def run_upsert(spark: SparkSession, raw: DataFrame, model: FrozenModel, state_dir: str) -> DataFrame:
@@ -121,7 +133,8 @@ def run_upsert(spark: SparkSession, raw: DataFrame, model: FrozenModel, state_di
         previous = day.isoformat()
     if previous is None:
         return spark.createDataFrame([], SCORES_SCHEMA)
-    return spark.read.schema(SCORES_SCHEMA).parquet(os.path.join(state_dir, "scores", f"day={previous}"))
+    run = committed_run_of_day(spark, state_dir, previous)
+    return spark.read.schema(SCORES_SCHEMA).parquet(os.path.join(run, "scores"))
 
 
 def upsert_wallet_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,3 +58,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def new_run_dir(parent: str) -> str:
+    """A fresh ``run=<id>`` folder under ``parent`` for one write attempt."""
+    return os.path.join(parent, f"run={uuid.uuid4().hex}")
+

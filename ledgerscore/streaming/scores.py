@@ -9,9 +9,10 @@ Recency depends on the latest time seen anywhere, so every wallet's score
 can change when new rows arrive, even for idle wallets.  ``foreachBatch``
 therefore keeps a snapshot of all wallet partials (previous snapshot with
 the changed wallets replaced) and rewrites the scores table from it.
-Snapshots and scores are versioned by batch id and a batch is committed by
-a marker written last, so a replayed batch recomputes the same version from
-the same predecessor.
+Snapshots and scores are written per batch id into a fresh ``run=<id>``
+folder, and a batch is committed by its scores' ``_SUCCESS`` file, so a
+replayed batch recomputes the same state from the same predecessor without
+overwriting anything.
 """
 
 from __future__ import annotations
@@ -27,30 +28,38 @@ from ledgerscore.operators.normalize import normalize_ledger
 from ledgerscore.plans.incremental import scores_from_partials
 from ledgerscore.sources.model_store import FrozenModel, load_model
 from ledgerscore.sources.schemas import LENDING_TX_SCHEMA, SCORES_SCHEMA
-from ledgerscore.sources.storage import child_names, fresh_dir
+from ledgerscore.sources.storage import child_names, fresh_dir, new_run_dir, path_exists
 
 
-def _committed(spark: SparkSession, state_dir: str) -> list[int]:
-    names = child_names(spark, os.path.join(state_dir, "committed"))
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
+def _committed_runs(spark: SparkSession, state_dir: str) -> dict[int, str]:
+    """batch id -> folder of its committed attempt."""
+    out = {}
+    for name in child_names(spark, state_dir):
+        if not name.startswith("batch="):
+            continue
+        batch_dir = os.path.join(state_dir, name)
+        for run in child_names(spark, batch_dir):
+            path = os.path.join(batch_dir, run)
+            if run.startswith("run=") and path_exists(spark, os.path.join(path, "scores", "_SUCCESS")):
+                out[int(name.split("=", 1)[1])] = path
+                break
+    return out
 
 
 def _apply_batch(spark: SparkSession, model: FrozenModel, state_dir: str, changed: DataFrame, batch_id: int) -> None:
-    earlier = [b for b in _committed(spark, state_dir) if b < batch_id]
-    tag = f"batch={batch_id}"
+    runs = _committed_runs(spark, state_dir)
+    earlier = sorted(b for b in runs if b < batch_id)
+    run = new_run_dir(os.path.join(state_dir, f"batch={batch_id}"))
     if earlier:
-        old = spark.read.parquet(os.path.join(state_dir, "snapshots", f"batch={earlier[-1]}"))
+        old = spark.read.parquet(os.path.join(runs[earlier[-1]], "snapshot"))
         key = old["walletaddress"].eqNullSafe(changed["walletaddress"])
         snapshot = old.join(changed, key, "left_anti").unionByName(changed)
     else:
         snapshot = changed
-    snap_path = os.path.join(state_dir, "snapshots", tag)
-    snapshot.write.mode("overwrite").parquet(snap_path)
+    snap_path = os.path.join(run, "snapshot")
+    snapshot.write.parquet(snap_path)
     current = spark.read.parquet(snap_path)
-    scores_from_partials(current, model).write.mode("overwrite").parquet(os.path.join(state_dir, "scores", tag))
-    spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
-        os.path.join(state_dir, "committed", tag)
-    )
+    scores_from_partials(current, model).write.parquet(os.path.join(run, "scores"))
 
 
 def start_wallet_score_stream(
@@ -72,7 +81,7 @@ def start_wallet_score_stream(
     partials = stream.groupBy("walletaddress").agg(*partial_aggregates())
     writer = (
         partials.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+        .option("checkpointLocation", os.path.join(state_dir, "_checkpoint"))
         .foreachBatch(lambda df, batch_id: _apply_batch(spark, model, state_dir, df, batch_id))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -81,10 +90,10 @@ def start_wallet_score_stream(
 
 def latest_scores(spark: SparkSession, state_dir: str) -> DataFrame:
     """The scores table after the last committed micro-batch."""
-    done = _committed(spark, state_dir)
-    if not done:
+    runs = _committed_runs(spark, state_dir)
+    if not runs:
         return spark.createDataFrame([], SCORES_SCHEMA)
-    return spark.read.schema(SCORES_SCHEMA).parquet(os.path.join(state_dir, "scores", f"batch={done[-1]}"))
+    return spark.read.schema(SCORES_SCHEMA).parquet(os.path.join(runs[max(runs)], "scores"))
 
 
 def stream_wallet_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,7 +86,8 @@ def test_upsert_equals_batch_and_reruns_are_noops(spark):
     # merge the first day only, then resume: the result equals the batch scores
     incremental.merge_day(spark, raw, TOY, state, days[0][0], days[0][1], None)
     assert incremental.committed_days(spark, state) == [days[0][0].isoformat()]
-    first = spark.read.parquet(os.path.join(state, "scores", f"day={days[0][0].isoformat()}"))
+    run = incremental.committed_run_of_day(spark, state, days[0][0].isoformat())
+    first = spark.read.parquet(os.path.join(run, "scores"))
     day0 = raw.filter(F.to_date("createdAt") == F.lit(days[0][0]))
     assert _rows(first) == _rows(_batch_scores(day0))
     final = _rows(incremental.run_upsert(spark, raw, TOY, state))
