@@ -249,6 +249,9 @@ def features_in_common_units(tx_units: DataFrame) -> DataFrame:
     return feats.withColumn("n_unlisted_rows", F.col("n_unlisted_rows").cast("long"))
 
 
+_MERGE_CACHE: dict[str, list[Column]] = {}
+
+
 def merge_partials(old: DataFrame, new: DataFrame) -> DataFrame:
     """Combine two partial tables keyed by wallet (null wallet included) into one.
 
@@ -260,6 +263,15 @@ def merge_partials(old: DataFrame, new: DataFrame) -> DataFrame:
     n_ = new.alias("n")
     key = F.col("o.walletaddress").eqNullSafe(F.col("n.walletaddress"))
     j = o.join(n_, key, "full_outer")
+    signature = old.schema.simpleString()
+    cols = _MERGE_CACHE.get(signature)
+    if cols is None:
+        cols = _MERGE_CACHE[signature] = _merge_columns(old)
+    return j.select(*cols)
+
+
+def _merge_columns(old: DataFrame) -> list[Column]:
+    """Merged-column expressions over the ``o`` (old) and ``n`` (new) sides."""
 
     def both(c: str) -> tuple[Column, Column]:
         return F.col(f"o.{c}"), F.col(f"n.{c}")
@@ -312,7 +324,8 @@ def merge_partials(old: DataFrame, new: DataFrame) -> DataFrame:
         m2 = F.when(na == 0, qb).when(nb == 0, qa).otherwise(qa + qb + delta * delta * (na * nb / total))
         cols.append(mean.alias(f"mean_{a}"))
         cols.append(m2.alias(f"m2_{a}"))
-    return j.select(*cols)
+    return cols
+
 
 
 def wallet_partials_with_unkeyed(tx: DataFrame) -> DataFrame:
