@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.llm import exact_dedup, mixing, sharding
+from ledgerscore.llm import bpe, exact_dedup, mixing, sharding, simhash, toxicity
 
 SHARDS = 24
 
@@ -40,3 +40,29 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents whose texts are equal but for the case of A-Z, and the one of each group that stays."""
     return exact_dedup.mark_duplicates(_documents(spark, tables_dir))
+
+
+def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count of every text and digests of its token ids and of the text decoded from them."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    decoded = bpe.decode_documents(bpe.encode_documents(_documents(spark, tables_dir), vocabulary), vocabulary)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints are linked by at most 3 differing bits."""
+    marked = simhash.near_duplicates(_documents(spark, tables_dir), shingle_words=3, most=3)
+    return marked.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every text by a lexicon learned from the labels of four fifths of the documents."""
+    docs, held_out = _documents(spark, tables_dir), F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(os.path.join(tables_dir, "labels.parquet")).where(~held_out)
+    scores = toxicity.score_documents(docs, toxicity.learn_lexicon(docs, labels))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
