@@ -21,13 +21,13 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerscore.llm.common import texts
+from ledgerscore.llm.common import small_batches, texts
 
 #: How byte-level tokenizers split a text before they merge.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Split parts whose ids are remembered at once.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -78,7 +78,7 @@ class BytePairEncoder(dict):
         """Whether an encoding can have ``right`` just after ``left``."""
         known = self.compatible.get((left, right))
         if known is None:
-            if len(self.compatible) > 4 * REMEMBERED:
+            if len(self.compatible) > 2 * REMEMBERED:
                 self.compatible.clear()
             known = self.merge(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
             self.compatible[left, right] = known
@@ -149,7 +149,7 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_i
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             every = batch.column("text").to_pylist()
             ids = [encoder.encode(text) for text in every]
             columns = {"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.list_(pa.int32()))}
@@ -166,7 +166,7 @@ def decode_documents(encoded: DataFrame, vocabulary_path: str, id_col: str = "do
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             text = pa.array([encoder.decode(ids.as_py() or []) for ids in batch.column("ids")], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, text], ["doc_id", "ids", "text"])
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.llm import bpe, exact_dedup, mixing, sharding, simhash, toxicity
+from ledgerscore.llm import bpe, exact_dedup, mixing, repeats, sharding, simhash, toxicity
 
 SHARDS = 24
 
@@ -66,3 +66,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(os.path.join(tables_dir, "labels.parquet")).where(~held_out)
     scores = toxicity.score_documents(docs, toxicity.learn_lexicon(docs, labels))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of each document are in strings of 100 bytes that occurred before, and a digest of the rest."""
+    found = repeats.repeated_spans(_documents(spark, tables_dir), length=100)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
