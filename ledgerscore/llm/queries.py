@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.llm import bpe, exact_dedup, mixing, repeats, sharding, simhash, toxicity
+from ledgerscore.llm import bpe, context_tree, exact_dedup, mixing, repeats, sharding, simhash, toxicity
 
 SHARDS = 24
 
@@ -73,3 +73,10 @@ def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = repeats.repeated_spans(_documents(spark, tables_dir), length=100)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every text under a model of six sevenths of the documents, and under word counts."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = context_tree.score_texts(_documents(spark, tables_dir), training=~held_out)
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
