@@ -15,13 +15,3 @@ def finite_or_zero(c: Column) -> Column:
     return F.when(
         c.isNull() | F.isnan(c) | (c == float("inf")) | (c == float("-inf")), F.lit(0.0)
     ).otherwise(c.cast("double"))
-
-
-def safe_ratio(numerator: Column, denominator: Column, epsilon: float = RATIO_EPSILON) -> Column:
-    """numerator / (denominator + epsilon), finite; an exact zero denominator gives 0."""
-    return finite_or_zero(F.try_divide(numerator, denominator + F.lit(epsilon)))
-
-
-def half_even_midpoint(low: Column, high: Column) -> Column:
-    """Midpoint of an inclusive band, rounded half to even, as an int."""
-    return F.bround((low.cast("double") + high.cast("double")) / 2.0, 0).cast("int")

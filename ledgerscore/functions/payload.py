@@ -60,11 +60,6 @@ def amount_from_text(text: Column) -> Column:
     )
 
 
-def payload_amount(variant: Column) -> Column:
-    """The payload's ``amount`` as a double (0 when absent or unparseable)."""
-    return amount_from_text(_field(variant, "amount", "string"))
-
-
 def payload_token(variant: Column) -> Column:
     """The payload's ``assetSymbol``: its value when the key exists (JSON null
     stays null), otherwise ``UNKNOWN``."""

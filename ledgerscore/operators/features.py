@@ -252,9 +252,11 @@ def features_in_common_units(tx_units: DataFrame) -> DataFrame:
 _MERGE_CACHE: dict[str, list[Column]] = {}
 
 
-def merge_partials(old: DataFrame, new: DataFrame) -> DataFrame:
+def merge_partials(old: DataFrame, new: DataFrame, also_by: str | None = None) -> DataFrame:
     """Combine two partial tables keyed by wallet (null wallet included) into one.
 
+    With ``also_by``, a column of both, wallets are combined for each of its values.
+
     Counts and sums add, extremes take the least / greatest, sets are unioned
     and (n, mean, M2) moments merge with the pairwise update of Chan et al.,
     which stays accurate for amounts near 1e23.
@@ -262,12 +264,14 @@ def merge_partials(old: DataFrame, new: DataFrame) -> DataFrame:
     o = old.alias("o")
     n_ = new.alias("n")
     key = F.col("o.walletaddress").eqNullSafe(F.col("n.walletaddress"))
+    if also_by:
+        key &= F.col(f"o.{also_by}") == F.col(f"n.{also_by}")
     j = o.join(n_, key, "full_outer")
     signature = old.schema.simpleString()
     cols = _MERGE_CACHE.get(signature)
     if cols is None:
         cols = _MERGE_CACHE[signature] = _merge_columns(old)
-    return j.select(*cols)
+    return j.select(*cols, *([F.coalesce(f"o.{also_by}", f"n.{also_by}").alias(also_by)] if also_by else []))
 
 
 def _merge_columns(old: DataFrame) -> list[Column]:
@@ -328,12 +332,6 @@ def _merge_columns(old: DataFrame) -> list[Column]:
 
 
 
-def wallet_partials_with_unkeyed(tx: DataFrame) -> DataFrame:
-    """Partials per wallet including one row for the null wallet, whose latest
-    time still counts for the recency anchor (used by incremental jobs)."""
-    return tx.groupBy("walletaddress").agg(*partial_aggregates())
-
-
 # Reference SQL (DuckDB dialect) for the feature table and its slices, used by
 # the tests to check the DataFrame plans above on the same input.
 

@@ -8,9 +8,11 @@ projection fused into the scan, so normalising never shuffles.
 from __future__ import annotations
 
 import warnings
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from ledgerscore.functions.payload import (
     DECIMAL_NUMBER_PATTERN,
@@ -61,11 +63,17 @@ def resolve_wallet_key(df: DataFrame) -> DataFrame:
 
 
 def _with_payload(raw: DataFrame) -> DataFrame:
+    """``actionData`` as VARIANT: parsed from text, or as JSON sources hold it."""
+    if isinstance(raw.schema["actionData"].dataType, VariantType):
+        return raw.withColumn("_payload", F.col("actionData"))
     return raw.withColumn("_payload", parse_payload(F.col("actionData")))
 
 
-def normalize_ledger(raw: DataFrame) -> DataFrame:
-    """Typed rows: wallet, epoch-ms time, UTC date, action, coerced amount, token."""
+def normalize_ledger(raw: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
+    """Typed rows: wallet, epoch-ms time, UTC date, action, coerced amount, token.
+
+    ``also`` are named columns of ``raw`` to carry along.
+    """
     keyed = resolve_wallet_key(raw)
     staged = _with_payload(keyed).select(
         F.col("record_id").cast("string").alias("record_id"),
@@ -74,6 +82,7 @@ def normalize_ledger(raw: DataFrame) -> DataFrame:
         F.col("action"),
         F.try_variant_get(F.col("_payload"), "$.amount", "string").alias("_amount_text"),
         payload_token(F.col("_payload")).alias("token"),
+        F.struct(*also, F.lit(None).alias("_none")).alias("_also"),
     )
     return staged.select(
         "record_id",
@@ -83,6 +92,7 @@ def normalize_ledger(raw: DataFrame) -> DataFrame:
         "action",
         amount_from_text(F.col("_amount_text")).alias("amount"),
         "token",
+        *[F.col(f"_also.{name}") for name in staged.schema["_also"].dataType.names[:-1]],
     )
 
 
@@ -186,6 +196,16 @@ def payload_checks(raw: DataFrame) -> DataFrame:
     return staged.select("record_id", reason.alias("reason"))
 
 
+def rejected_rows(raw: DataFrame) -> DataFrame:
+    """record_id and reason of the rows that fail a check.
+
+    Rows are kept by exploding an array that is empty for a good row: a filter on
+    the reason would move below the payload column and parse it for every check.
+    """
+    reasons = F.filter(F.array("reason"), lambda r: r.isNotNull())
+    return payload_checks(raw).select("record_id", F.explode(reasons).alias("reason"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests to
 # check the DataFrame plans above on the same input.
 

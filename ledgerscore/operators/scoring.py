@@ -69,29 +69,10 @@ def with_scaled(aligned: DataFrame, model: FrozenModel) -> DataFrame:
     return aligned.select("*", *z)
 
 
-def with_projection(scaled: DataFrame, model: FrozenModel) -> DataFrame:
-    zs = [_z(i) for i in range(model.n_features)]
-    cols = [
-        F.expr(centred_dot_sql(zs, model.pca_means, loadings)).alias(_p(c))
-        for c, loadings in enumerate(model.components)
-    ]
-    return scaled.select("*", *cols)
-
-
 def _s(k: int) -> str:
     return f"_s{k}"
 
 
-def with_distances(projected: DataFrame, model: FrozenModel) -> DataFrame:
-    """Squared distance to every centroid (_d), and the linear discriminant (_s)
-    that decides the nearest one."""
-    ps = [_p(c) for c in range(model.n_components)]
-    pairs = list(zip(model.cluster_ids, model.centers))
-    cols = [F.expr(squared_distance_sql(ps, center)).alias(_d(k)) for k, center in pairs]
-    cols += [F.expr(discriminant_sql(ps, center)).alias(_s(k)) for k, center in pairs]
-    return projected.select("*", *cols)
-
-
 def nearest_cluster(model: FrozenModel) -> Column:
     """Cluster id with the least squared distance; ties go to the lowest id."""
     if model.is_neutral:
@@ -190,13 +171,11 @@ def cluster_distances(features: DataFrame, model: FrozenModel) -> DataFrame:
     expanded k times by an ``explode`` of literals rather than a join.
     """
     if model.is_neutral:
-        staged = with_aligned(features, model)
-        return staged.select(
-            "walletaddress",
-            F.lit(None).cast("int").alias("cluster_id"),
-            F.lit(None).cast("double").alias("sq_distance"),
-            F.lit(None).cast("boolean").alias("is_nearest"),
-        ).filter(F.lit(False))
+        # Without components all distances are sums of nothing, and the lowest id is the nearest.
+        unplaced = F.explode(F.array(*[F.lit(k) for k in model.cluster_ids]).cast("array<int>"))
+        return features.select("walletaddress", unplaced.alias("cluster_id")).select(
+            "walletaddress", "cluster_id", F.lit(0.0).alias("sq_distance"), (F.col("cluster_id") == min(model.cluster_ids, default=0)).alias("is_nearest")
+        )
     staged = model_stages(features, model)
     nearest = nearest_cluster(model)
     pairs = F.array(

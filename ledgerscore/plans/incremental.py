@@ -1,22 +1,20 @@
 """Incremental daily scoring: merge each ingestion day into a maintained
 wallet state and rewrite the scores, instead of rebuilding from the ledger.
 
-State layout under ``state_dir``, one ``run=<id>`` folder per attempt:
-
-* ``day=<YYYY-MM-DD>/run=<id>/partials``  wallet partial aggregates after that
-  day (the null wallet kept as one row, since its latest time still moves
-  the recency anchor of every wallet)
-* ``day=<YYYY-MM-DD>/run=<id>/scores``    the scores table after that day;
-  its ``_SUCCESS`` file, written when the job commits, marks the day merged
-
-A day is merged from the state of the previous committed day, so re-running
-a day (after a crash, or on purpose) recomputes the same result and never
-counts its rows twice; a committed day is skipped.  Attempts never
-overwrite each other: an abandoned attempt's folder is simply never read.
-
-Each batch reads only its own ingestion day from the ledger: the ledger
-arrives in ingestion order, so the ``createdAt`` range filter prunes
-Parquet row groups.
+Days are merged in blocks, one job each, however few rows a day has.  State
+layout under ``state_dir``, one ``run=<id>`` folder per attempt:
+
+* ``block=<n>/run=<id>/days``      the ingestion days that the block merged
+* ``block=<n>/run=<id>/partials``  wallet partial aggregates as of each of these
+  days (the null wallet kept as one row, since its latest time still moves the
+  recency anchor of every wallet)
+* ``block=<n>/run=<id>/scores``    the scores table as of each day; its
+  ``_SUCCESS`` file, written when the job commits, marks the block merged
+
+A block is merged onto the last committed one, so a day that arrives after
+later days still adds to all that came before it.  Merged days are skipped:
+re-running never counts rows twice.  Attempts never overwrite each other: an
+abandoned attempt's folder is simply never read.
 """
 
 from __future__ import annotations
@@ -27,61 +25,43 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.operators.features import finalize_features, merge_partials, wallet_partials_with_unkeyed
+from ledgerscore.operators.features import finalize_features, merge_partials, partial_aggregates
 from ledgerscore.operators.normalize import normalize_ledger
 from ledgerscore.operators.scoring import score_features
 from ledgerscore.sources import ledger as src
 from ledgerscore.sources.model_store import FrozenModel, load_model
 from ledgerscore.sources.schemas import SCORES_SCHEMA
-from ledgerscore.sources.storage import child_names, fresh_dir, new_run_dir, path_exists
+from ledgerscore.sources.storage import child_names, fresh_dir, new_run_dir, path_exists, remove_made
+
+#: Ingestion days merged by one job; it changes the number of jobs, not the results.
+BLOCK_DAYS = 16
 
 
 def _ingest_day() -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros("createdAt") / F.lit(86_400_000_000)).cast("int"))
 
 
-def ingestion_days(raw: DataFrame) -> list[dt.date]:
-    """Distinct UTC ingestion days of the ledger, oldest first (one per calendar day)."""
-    return [d for d, _ in day_anchors(raw)]
-
-
-def day_anchors(raw: DataFrame) -> list[tuple[dt.date, int | None]]:
-    """(ingestion day, recency anchor after merging it), oldest first.
-
-    One aggregate gives each day's latest event time (at most one row per
-    calendar day); the anchor after a day is the running maximum.
-    """
+def ingestion_days(raw: DataFrame) -> list[tuple[dt.date, int | None]]:
+    """Each UTC ingestion day of the ledger with its latest event time, oldest first."""
     per_day = raw.groupBy(_ingest_day().alias("d")).agg(F.max("timestamp").alias("m")).collect()
-    out, anchor = [], None
-    for r in sorted((r for r in per_day if r["d"] is not None), key=lambda r: r["d"]):
-        if r["m"] is not None:
-            anchor = r["m"] if anchor is None else max(anchor, r["m"])
-        out.append((r["d"], anchor))
-    return out
+    return sorted(((r["d"], r["m"]) for r in per_day if r["d"] is not None), key=lambda r: r[0])
 
 
-def _day_filter(day: dt.date):
-    lo = dt.datetime.combine(day, dt.time(0), tzinfo=dt.timezone.utc)
-    hi = lo + dt.timedelta(days=1)
-    micros_lo = int(lo.timestamp()) * 1_000_000
-    micros_hi = int(hi.timestamp()) * 1_000_000
-    created = F.col("createdAt")
-    return (created >= F.timestamp_micros(F.lit(micros_lo))) & (created < F.timestamp_micros(F.lit(micros_hi)))
+def committed_blocks(spark: SparkSession, state_dir: str) -> list[str]:
+    """The committed attempt of every merged block, in the order of merging."""
+    blocks = []
+    for name in sorted((n for n in child_names(spark, state_dir) if n.startswith("block=")), key=lambda n: int(n[6:])):
+        runs = [os.path.join(state_dir, name, run) for run in child_names(spark, os.path.join(state_dir, name))]
+        blocks += [run for run in runs if path_exists(spark, os.path.join(run, "scores", "_SUCCESS"))][:1]
+    return blocks
 
 
-def committed_run_of_day(spark: SparkSession, state_dir: str, day: str) -> str | None:
-    """The committed attempt folder of ``day`` (``YYYY-MM-DD``), if any."""
-    day_dir = os.path.join(state_dir, f"day={day}")
-    for name in child_names(spark, day_dir):
-        run = os.path.join(day_dir, name)
-        if name.startswith("run=") and path_exists(spark, os.path.join(run, "scores", "_SUCCESS")):
-            return run
-    return None
+def _merged_days(spark: SparkSession, run: str) -> list[dt.date]:
+    return sorted(r[0] for r in spark.read.schema("day date").parquet(os.path.join(run, "days")).collect())
 
 
-def committed_days(spark: SparkSession, state_dir: str) -> list[str]:
-    days = [n.split("=", 1)[1] for n in child_names(spark, state_dir) if n.startswith("day=")]
-    return [d for d in days if committed_run_of_day(spark, state_dir, d) is not None]
+def _as_of(run: str, table: str, day: dt.date) -> str:
+    return os.path.join(run, table, f"as_of={day.isoformat()}")
 
 
 def scores_from_partials(partials: DataFrame, model: FrozenModel) -> DataFrame:
@@ -91,50 +71,57 @@ def scores_from_partials(partials: DataFrame, model: FrozenModel) -> DataFrame:
     return score_features(finalize_features(keyed, anchor), model)
 
 
-def merge_day(
-    spark: SparkSession,
-    raw: DataFrame,
-    model: FrozenModel,
-    state_dir: str,
-    day: dt.date,
-    anchor: int | None,
-    previous: str | None,
-) -> None:
-    """Merge one ingestion day into the state committed for ``previous``.
+def merge_block(
+    spark: SparkSession, raw: DataFrame, model: FrozenModel, state_dir: str, days: list[tuple[dt.date, int | None]], previous: str | None
+) -> str:
+    """Merge ingestion days (with their latest event times) onto the committed attempt ``previous``.
 
-    The day's recency anchor is stored as a column of the merged partials, so
-    the scoring plan reads it as data and compiles to the same code every day.
+    A ledger row counts as of its own day and every later one of the block, so
+    one aggregate gives the block's part of all its days' states.  The recency
+    anchor of a day is stored as a column of its partials, so the scoring plan
+    is the same for any block.
+    """
+    number = int(previous.split("block=")[1].split("/")[0]) + 1 if previous else 0
+    run = new_run_dir(os.path.join(state_dir, f"block={number}"))
+    spark.createDataFrame([(d,) for d, _ in days], "day date").coalesce(1).write.parquet(os.path.join(run, "days"))
+    every = F.array(*[F.lit(d) for d, _ in days])
+    tx = normalize_ledger(raw.filter(_ingest_day().isin([d for d, _ in days])), also=[_ingest_day().alias("_day")])
+    counted = tx.withColumn("as_of", F.explode(F.filter(every, lambda d: d >= F.col("_day"))))
+    merged, anchor = counted.groupBy("as_of", "walletaddress").agg(*partial_aggregates()), None
+    if previous:
+        old = spark.read.parquet(_as_of(previous, "partials", _merged_days(spark, previous)[-1])).drop("_anchor")
+        anchor = old.agg(F.max("last_ts")).first()[0]
+        merged = merge_partials(old.withColumn("as_of", F.explode(every)), merged.select(*old.columns, "as_of"), also_by="as_of")
+    anchors = []
+    for day, latest in days:
+        anchor = max((t for t in (anchor, latest) if t is not None), default=None)
+        anchors += [F.lit(day), F.lit(anchor).cast("long")]
+    partials = os.path.join(run, "partials")
+    merged.withColumn("_anchor", F.create_map(*anchors)[F.col("as_of")]).write.partitionBy("as_of").parquet(partials)
+    keyed = spark.read.parquet(partials).filter(F.col("walletaddress").isNotNull())
+    scores = score_features(finalize_features(keyed, F.col("_anchor"), ["as_of"]), model, ["as_of"])
+    scores.write.partitionBy("as_of").parquet(os.path.join(run, "scores"))
+    return run
+
+
+def run_upsert(spark: SparkSession, raw: DataFrame, model: FrozenModel, state_dir: str, block_days: int = BLOCK_DAYS) -> DataFrame:
+    """Merge every ingestion day that no committed block has, oldest first; return the current scores.
+
+    Once a block is committed, the partials it replaces go if this call wrote
+    them; those of earlier calls stay for their owner to remove.
     """
-    run = new_run_dir(os.path.join(state_dir, f"day={day.isoformat()}"))
-    batch = wallet_partials_with_unkeyed(normalize_ledger(raw.filter(_day_filter(day))))
-    if previous is None:
-        merged = batch
-    else:
-        previous_run = committed_run_of_day(spark, state_dir, previous)
-        if previous_run is None:
-            raise RuntimeError(f"day {previous} has no committed state to merge onto")
-        old = spark.read.parquet(os.path.join(previous_run, "partials")).drop("_anchor")
-        merged = merge_partials(old, batch)
-    partials_path = os.path.join(run, "partials")
-    merged.withColumn("_anchor", F.lit(anchor).cast("long")).write.parquet(partials_path)
-    partials = spark.read.parquet(partials_path).filter(F.col("walletaddress").isNotNull())
-    scores = score_features(finalize_features(partials, F.col("_anchor")), model)
-    scores.write.parquet(os.path.join(run, "scores"))
-
-
-def run_upsert(spark: SparkSession, raw: DataFrame, model: FrozenModel, state_dir: str) -> DataFrame:
-    """Merge every not yet committed ingestion day, oldest first; return the current scores."""
-    done = set(committed_days(spark, state_dir))
-    previous = max(done) if done else None
-    for day, anchor in day_anchors(raw):
-        if day.isoformat() in done:
-            continue
-        merge_day(spark, raw, model, state_dir, day, anchor, previous)
-        previous = day.isoformat()
-    if previous is None:
+    blocks = committed_blocks(spark, state_dir)
+    done, previous, made = {d for run in blocks for d in _merged_days(spark, run)}, blocks[-1] if blocks else None, None
+    pending = [d for d in ingestion_days(raw) if d[0] not in done]
+    for i in range(0, len(pending), block_days):
+        previous = merge_block(spark, raw, model, state_dir, pending[i : i + block_days], previous)
+        if made:
+            remove_made(spark, os.path.join(made, "partials"))
+        made = previous
+    latest = _as_of(previous, "scores", _merged_days(spark, previous)[-1]) if previous else None
+    if latest is None or not path_exists(spark, latest):
         return spark.createDataFrame([], SCORES_SCHEMA)
-    run = committed_run_of_day(spark, state_dir, previous)
-    return spark.read.schema(SCORES_SCHEMA).parquet(os.path.join(run, "scores"))
+    return spark.read.schema(SCORES_SCHEMA).parquet(latest)
 
 
 def upsert_wallet_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

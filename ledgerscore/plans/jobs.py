@@ -30,8 +30,8 @@ from ledgerscore.operators.training import (
 )
 from ledgerscore.sources.ledger import read_transactions
 from ledgerscore.sources.model_store import FrozenModel, load_model, model_to_tables, save_model_tables
-from ledgerscore.sources.schemas import SCORE_WEIGHTS_SCHEMA, SCORES_SCHEMA
-from ledgerscore.sources.sinks import write_scores
+from ledgerscore.sources.schemas import SCORE_WEIGHTS_SCHEMA
+from ledgerscore.sources.sinks import has_wallets, write_scores
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -57,7 +57,10 @@ def run_score_ledger(
     """Ledger + model bundle -> scores table; writes nothing for an empty ledger."""
     model = load_model(spark, model_dir)
     tx = normalize_ledger(read_transactions(spark, input_path, fmt))
-    return write_scores(score_ledger_table(tx, model), output_path, out_fmt)
+    if not has_wallets(tx):
+        return False
+    write_scores(score_ledger_table(tx, model), output_path, out_fmt)
+    return True
 
 
 @dataclass(frozen=True)
@@ -118,22 +121,3 @@ def run_train_model(
     trained = train_model(tx, weights, work_dir, k, variance, seed)
     save_model_tables(model_to_tables(spark, trained.model), model_dir)
     return trained.model
-
-
-def run_train_and_score(
-    spark: SparkSession,
-    input_path: str,
-    weights_path: str,
-    model_dir: str,
-    scores_path: str,
-    work_dir: str,
-    k: int = DEFAULT_K,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Train on the ledger, save the model, then score the same ledger with it."""
-    run_train_model(spark, input_path, weights_path, model_dir, work_dir, k=k, seed=seed)
-    features = spark.read.parquet(os.path.join(work_dir, "wallet_features"))
-    scores = score_features(features, load_model(spark, model_dir))
-    if write_scores(scores, scores_path):
-        return spark.read.schema(SCORES_SCHEMA).parquet(scores_path)
-    return spark.createDataFrame([], SCORES_SCHEMA)

@@ -18,8 +18,8 @@ from ledgerscore.operators import features as feat
 from ledgerscore.operators import reports, scoring, segments, timeseries, training
 from ledgerscore.operators.normalize import (
     normalize_ledger as _normalize,
-    payload_checks,
     payload_fields,
+    rejected_rows,
     resolved_keys,
     union_protocol_ledgers as _union,
     with_unit_amounts,
@@ -33,7 +33,8 @@ from ledgerscore.sources.model_store import (
     read_model_tables,
     save_model_tables,
 )
-from ledgerscore.sources.sinks import read_scores_object, write_scores_object
+from ledgerscore.sources.schemas import SCORES_SCHEMA
+from ledgerscore.sources.sinks import has_wallets, read_scores_object, write_scores_object
 from ledgerscore.sources.storage import fresh_dir
 
 
@@ -91,8 +92,7 @@ def normalize_asset_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows scoring would silently drop, zero or misread, with the first reason,
     written to a side table (the ledger itself is left as it is)."""
-    checked = payload_checks(src.read_lending_tx(spark, tables_dir)).filter(F.col("reason").isNotNull())
-    return materialize(checked, fresh_dir(spark, "quarantined-ledger-rows"))
+    return materialize(rejected_rows(src.read_lending_tx(spark, tables_dir)), fresh_dir(spark, "quarantined-ledger-rows"))
 
 
 def unkeyed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,6 +311,8 @@ def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores of every wallet, written as the scores table."""
+    if not has_wallets(_tx(spark, tables_dir)):
+        return spark.createDataFrame([], SCORES_SCHEMA)
     return materialize(_scores(spark, tables_dir), fresh_dir(spark, "wallet-scores"))
 
 
@@ -324,9 +326,12 @@ def wallet_score_explanations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def rescore_review_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores of reviewed wallets, computed over the whole ledger and then joined."""
+    """Scores of reviewed wallets, from their own rows and the whole ledger's latest time."""
     review = src.read_review_wallets(spark, tables_dir).groupBy("wallet").agg(F.count(F.lit(1)).alias("n_reasons"))
-    scores = _scores(spark, tables_dir)
+    tx = _tx(spark, tables_dir)
+    listed = tx.join(review, tx["walletaddress"] == review["wallet"], "left_semi")
+    features = feat.finalize_features(feat.wallet_partials(listed), feat.latest_event_time(tx))
+    scores = scoring.score_features(features, load_model(spark, tables_dir))
     joined = review.join(scores, review["wallet"] == scores["walletaddress"], "left")
     return joined.select("wallet", "n_reasons", "cluster_id", "score", "is_fallback")
 
@@ -343,8 +348,9 @@ def liquidated_wallet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_scores_object(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores written as JSON object files, returned as read back."""
     target = fresh_dir(spark, "wallet-scores-json")
-    if write_scores_object(_scores(spark, tables_dir), target) == 0:
+    if not has_wallets(_tx(spark, tables_dir)):
         return spark.createDataFrame([], "walletaddress string, score int")
+    write_scores_object(_scores(spark, tables_dir), target)
     return read_scores_object(spark, target)
 
 
@@ -372,6 +378,7 @@ def cluster_goodness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rank_score_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bands ranked from the frozen clusters' goodness, written as a model_bands table."""
     bands = segments.rank_score_bands(cluster_goodness(spark, tables_dir))
+    bands = materialize(bands, fresh_dir(spark, "ranked-bands"))
     target = fresh_dir(spark, "model-bands")
     bands.select("cluster_id", "score_min", "score_max").coalesce(1).write.parquet(os.path.join(target, "model_bands.parquet"))
     return bands
@@ -386,7 +393,9 @@ def model_wcss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return segments.model_silhouette(_features(spark, tables_dir), load_model(spark, tables_dir))
+    return segments.model_silhouette(
+        _features(spark, tables_dir), load_model(spark, tables_dir), lambda df: materialize(df, fresh_dir(spark, "projected"))
+    )
 
 
 def score_two_protocols(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -452,19 +461,19 @@ def fit_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.kmeans_assignment(vectors, dims, centers, ["walletaddress"])
 
 
-def _curve(spark: SparkSession, tables_dir: str) -> list:
+def _curve(spark: SparkSession, tables_dir: str, silhouette: bool) -> list:
     features, scaler, pca = _pca(spark, tables_dir)
     vectors = materialize(training.project(features, scaler, pca), fresh_dir(spark, "projected"))
     dims = [f"_p{c}" for c in range(pca.n_kept)]
-    return training.kmeans_cost_curve(vectors, dims, list(range(2, 11)))
+    return training.kmeans_cost_curve(vectors, dims, list(range(2, 11)), silhouette=silhouette)
 
 
 def elbow_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.createDataFrame([(k, w) for k, w, _ in _curve(spark, tables_dir)], "k int, wcss double")
+    return spark.createDataFrame([(k, w) for k, w, _ in _curve(spark, tables_dir, False)], "k int, wcss double")
 
 
 def silhouette_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.createDataFrame([(k, s) for k, _, s in _curve(spark, tables_dir)], "k int, silhouette double")
+    return spark.createDataFrame([(k, s) for k, _, s in _curve(spark, tables_dir, True)], "k int, silhouette double")
 
 
 def train_scoring_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from ledgerscore.sources.schemas import (
     ASSET_UNITS_SCHEMA,
@@ -24,6 +24,10 @@ from ledgerscore.sources.schemas import (
 )
 
 
+#: Names a ledger's wallet column can have; the first that exists is taken.
+WALLET_KEYS = ("walletaddress", "userWallet", "from")
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read ``path`` with a declared ``schema`` in ``fmt`` (parquet, json or jsonl)."""
     reader = spark.read.schema(schema)
@@ -39,8 +43,24 @@ def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "p
 def read_transactions(
     spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType = LENDING_TX_SCHEMA
 ) -> DataFrame:
-    """Read a transaction ledger with a declared schema."""
-    return read_table(spark, path, schema, fmt)
+    """Read a transaction ledger keyed by walletaddress, userWallet or from.
+
+    The file's own column names decide which wallet columns are read; the types
+    are declared.  JSON sources keep ``actionData`` as VARIANT, so that an object
+    and a string that holds one stay different.
+    """
+    reader = spark.read.option("multiLine", fmt == "json").option("mode", "FAILFAST")
+    names = (reader.parquet(path) if fmt == "parquet" else reader.json(path)).columns
+    keys = [name for name in WALLET_KEYS if name in names]
+    if names and not keys:
+        raise KeyError(f"no wallet key column: the ledger needs one of {WALLET_KEYS}; found {names}")
+    fields = [StructField(name, StringType()) for name in keys or WALLET_KEYS[:1]]
+    for field in schema.fields:
+        if field.name == "actionData" and fmt != "parquet":
+            field = StructField(field.name, VariantType())
+        if field.name not in WALLET_KEYS:
+            fields.append(field)
+    return read_table(spark, path, StructType(fields), fmt)
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -23,8 +23,6 @@ from pyspark.sql.utils import AnalysisException
 from ledgerscore.sources.schemas import MODEL_TABLE_SCHEMAS
 
 MODEL_TABLES = ("model_features", "model_components", "model_centroids", "model_bands")
-# Upper bound on rows of any model table that may be brought to the driver.
-MAX_MODEL_ROWS = 100_000
 
 
 class ModelError(ValueError):
@@ -72,16 +70,9 @@ def read_model_tables(spark: SparkSession, model_dir: str) -> dict[str, DataFram
     return tables
 
 
-def _bounded_rows(name: str, df: DataFrame) -> list:
-    rows = df.limit(MAX_MODEL_ROWS + 1).collect()
-    if len(rows) > MAX_MODEL_ROWS:
-        raise ModelError(f"{name}: more than {MAX_MODEL_ROWS} rows; not a model table")
-    return rows
-
-
 def model_from_tables(tables: dict[str, DataFrame]) -> FrozenModel:
     """Validate the four tables and build a :class:`FrozenModel`."""
-    feats = sorted(_bounded_rows("model_features", tables["model_features"]), key=lambda r: r.position)
+    feats = sorted(tables["model_features"].collect(), key=lambda r: r.position)
     d = len(feats)
     if [r.position for r in feats] != list(range(d)):
         raise ModelError("model_features: positions must run 0..d-1 without gaps or repeats")
@@ -94,7 +85,7 @@ def model_from_tables(tables: dict[str, DataFrame]) -> FrozenModel:
         if r.scale == 0:
             raise ModelError(f"model_features: scale of {r.feature} is 0")
 
-    comps = sorted(_bounded_rows("model_components", tables["model_components"]), key=lambda r: r.component)
+    comps = sorted(tables["model_components"].collect(), key=lambda r: r.component)
     if len({r.component for r in comps}) != len(comps) or any(r.component is None for r in comps):
         raise ModelError("model_components: component ids must be present and unique")
     for r in comps:
@@ -102,7 +93,7 @@ def model_from_tables(tables: dict[str, DataFrame]) -> FrozenModel:
             raise ModelError(f"model_components: component {r.component} needs {d} non-null loadings")
     c = len(comps)
 
-    cents = sorted(_bounded_rows("model_centroids", tables["model_centroids"]), key=lambda r: r.cluster_id)
+    cents = sorted(tables["model_centroids"].collect(), key=lambda r: r.cluster_id)
     if len({r.cluster_id for r in cents}) != len(cents) or any(r.cluster_id is None for r in cents):
         raise ModelError("model_centroids: cluster ids must be present and unique")
     for r in cents:
@@ -110,7 +101,7 @@ def model_from_tables(tables: dict[str, DataFrame]) -> FrozenModel:
             raise ModelError(f"model_centroids: cluster {r.cluster_id} needs {c} non-null values")
 
     bands = {}
-    for r in _bounded_rows("model_bands", tables["model_bands"]):
+    for r in tables["model_bands"].collect():
         if r.cluster_id is None or r.score_min is None or r.score_max is None:
             raise ModelError("model_bands: null cluster_id or band limit")
         if r.score_min > r.score_max:

@@ -102,19 +102,7 @@ MODEL_TABLE_SCHEMAS = {
     "model_bands": MODEL_BANDS_SCHEMA,
 }
 
-# Normalised transaction layout shared by every per-wallet job.
-TX_SCHEMA = StructType(
-    [
-        StructField("record_id", StringType()),
-        StructField("walletaddress", StringType()),
-        StructField("ts_ms", LongType()),
-        StructField("date", DateType()),
-        StructField("action", StringType()),
-        StructField("amount", DoubleType()),
-        StructField("token", StringType()),
-    ]
-)
-
+# One row per scored wallet.
 SCORES_SCHEMA = StructType(
     [
         StructField("walletaddress", StringType()),

@@ -13,6 +13,7 @@ back to a new private temporary folder when no checkpoint folder is set.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -25,7 +26,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
-    if sc.master.startswith("local"):
+    if re.match(r"local(\[|$)", sc.master):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerscore-checkpoints-"))
         return sc.getCheckpointDir()
     raise RuntimeError(
@@ -52,6 +53,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` ([] when it does not exist)."""
     fs, hpath = _fs_path(spark, path)
@@ -60,6 +66,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
 
 
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that the caller itself wrote in this run."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def new_run_dir(parent: str) -> str:
     """A fresh ``run=<id>`` folder under ``parent`` for one write attempt."""
     return os.path.join(parent, f"run={uuid.uuid4().hex}")

@@ -28,7 +28,8 @@ from ledgerscore.operators.normalize import normalize_ledger
 from ledgerscore.plans.incremental import scores_from_partials
 from ledgerscore.sources.model_store import FrozenModel, load_model
 from ledgerscore.sources.schemas import LENDING_TX_SCHEMA, SCORES_SCHEMA
-from ledgerscore.sources.storage import child_names, fresh_dir, new_run_dir, path_exists
+from ledgerscore.sources.ledger import table_path
+from ledgerscore.sources.storage import child_names, fresh_dir, is_folder, new_run_dir, path_exists
 
 
 def _committed_runs(spark: SparkSession, state_dir: str) -> dict[int, str]:
@@ -99,8 +100,11 @@ def latest_scores(spark: SparkSession, state_dir: str) -> DataFrame:
 def stream_wallet_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the scoring stream over the ledger table until all of it has arrived."""
     state_dir = fresh_dir(spark, "wallet-score-stream")
-    query = start_wallet_score_stream(
-        spark, tables_dir, load_model(spark, tables_dir), state_dir, file_pattern="lending_tx.parquet"
-    )
+    table, model = table_path(tables_dir, "lending_tx"), load_model(spark, tables_dir)
+    # A stream reads a folder: the table's own when it has part files, else the one that holds its file.
+    if is_folder(spark, table):
+        query = start_wallet_score_stream(spark, table, model, state_dir)
+    else:
+        query = start_wallet_score_stream(spark, tables_dir, model, state_dir, file_pattern=os.path.basename(table))
     query.awaitTermination()
     return latest_scores(spark, state_dir)

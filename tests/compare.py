@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import os
+import re
 
 import duckdb
 import numpy as np
@@ -22,6 +23,10 @@ TABLES = [
 ]
 
 
+#: Columns that subtract amounts: their rounding errors have the size of the amounts.
+DIFFERENCES = re.compile(r"net_|std_|mean_z|goodness|.*volatility|.*shift")
+
+
 def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for t in TABLES:
@@ -55,13 +60,17 @@ def assert_same(spark_df, expected: pd.DataFrame, key: list[str], rel: float = 1
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     assert len(got) == len(expected), (len(got), len(expected))
     got, expected = _normalise(got, key), _normalise(expected, key)
+    floats = [c for c in expected.columns if pd.api.types.is_float_dtype(expected[c]) and "ratio" not in c]
+    amounts = np.nan_to_num(np.abs(expected[floats].to_numpy(float)), posinf=0.0).max(axis=1, initial=0.0)
     for c in got.columns:
         a, b = got[c], expected[c]
         if pd.api.types.is_float_dtype(a) or pd.api.types.is_float_dtype(b):
             a = a.astype(float).to_numpy()
             b = b.astype(float).to_numpy()
-            scale = np.nanmax(np.abs(np.concatenate([a[np.isfinite(a)], b[np.isfinite(b)], [0.0]])))
-            same = np.isclose(a, b, rtol=rel, atol=rel * scale + 1e-12, equal_nan=True) | (a == b)
+            # Each value is held against its own size; a difference against the row's amounts.
+            scale = amounts if DIFFERENCES.match(c) else 0.0
+            with np.errstate(invalid="ignore"):
+                same = (np.abs(a - b) <= rel * np.maximum(np.abs(b), scale) + 1e-12) | (a == b) | (np.isnan(a) & np.isnan(b))
             assert same.all(), f"{c}: {a[~same][:5]} vs {b[~same][:5]}"
         else:
             left = a.astype(object).where(a.notna(), None).tolist()

@@ -4,6 +4,7 @@ scores equal batch scores, survive re-runs and restarts."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import shutil
 import tempfile
@@ -15,9 +16,12 @@ from ledgerscore.operators.features import build_wallet_features
 from ledgerscore.operators.normalize import normalize_ledger
 from ledgerscore.operators.scoring import score_features
 from ledgerscore.plans import incremental
+from ledgerscore.plans.cli import main
+from ledgerscore.plans.jobs import run_score_ledger
+from ledgerscore.sources.ledger import read_transactions
 from ledgerscore.sources.model_store import ModelError, load_model, model_to_tables, save_model_tables
 from ledgerscore.sources.sinks import read_scores_object, write_scores_object
-from ledgerscore.streaming.scores import latest_scores, start_wallet_score_stream
+from ledgerscore.streaming.scores import latest_scores, start_wallet_score_stream, stream_wallet_scores
 from tests.helpers import GOLDEN_ROWS, ledger
 from tests.test_golden import TOY
 
@@ -30,17 +34,15 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_scores_object_round_trip(spark):
+@pytest.mark.parametrize("n_files", [1, 2])
+def test_scores_object_round_trip(spark, n_files):
     scores = spark.createDataFrame(
         [("b\"quoted", 300), ("a", 900), ("c\\slash", 500)], "walletaddress string, score int"
     )
     out = tempfile.mkdtemp(prefix="obj-") + "/scores"
-    assert write_scores_object(scores, out, max_keys_per_file=2) == 2
-    back = read_scores_object(spark, out)
-    assert _rows(back) == _rows(scores)
+    write_scores_object(scores, out, n_files=n_files)
+    assert _rows(read_scores_object(spark, out)) == _rows(scores)
     # each file is one JSON object with keys in ascending order
-    import json
-
     for root, _, files in os.walk(out):
         for f in files:
             if f.startswith("part-"):
@@ -50,10 +52,48 @@ def test_scores_object_round_trip(spark):
                     assert keys == sorted(keys)
 
 
-def test_scores_object_writes_nothing_when_empty(spark):
-    out = tempfile.mkdtemp(prefix="obj-") + "/scores"
-    assert write_scores_object(spark.createDataFrame([], "walletaddress string, score int"), out) == 0
-    assert not os.path.exists(out)
+@pytest.mark.parametrize("key", ["walletaddress", "userWallet", "from"])
+@pytest.mark.parametrize("fmt", ["parquet", "json", "jsonl"])
+def test_score_command_finds_the_wallet_column(spark, key, fmt):
+    folder = tempfile.mkdtemp(prefix="command-")
+    save_model_tables(model_to_tables(spark, TOY), folder + "/model")
+    raw = ledger(spark, GOLDEN_ROWS)
+    expected = {r.walletaddress: r.score for r in _batch_scores(raw).collect()}
+    source = raw.withColumnRenamed("userWallet", key)
+    if fmt == "parquet":
+        source.write.parquet(folder + "/in")
+    else:
+        rows = source.withColumn("actionData", F.try_parse_json("actionData")).select(F.to_json(F.struct("*"))).collect()
+        os.mkdir(folder + "/in")
+        text = "[" + ",\n".join(r[0] for r in rows) + "]" if fmt == "json" else "\n".join(r[0] for r in rows)
+        with open(folder + "/in/ledger.json", "w") as file:
+            file.write(text)
+    assert main(["score", "--input", folder + "/in", "--format", fmt, "--model", folder + "/model", "--output", folder + "/out", "--output-format", "object"]) == 0
+    assert {r.walletaddress: r.score for r in read_scores_object(spark, folder + "/out").collect()} == expected
+
+
+def test_string_payload_of_a_json_ledger_is_not_an_object(spark):
+    path = tempfile.mkdtemp(prefix="payload-") + "/ledger.json"
+    # Made-up records: the second payload is a string that holds an object.
+    with open(path, "w") as file:
+        json.dump([{"from": "a", "timestamp": 1, "action": "deposit", "actionData": p} for p in ({"amount": "7"}, '{"amount": "7"}')], file)
+    tx = normalize_ledger(read_transactions(spark, path, "json"))
+    assert sorted((r.amount, r.token) for r in tx.collect()) == [(0.0, "UNKNOWN"), (7.0, "UNKNOWN")]
+
+
+def test_ledger_without_a_wallet_column_is_an_error(spark):
+    path = tempfile.mkdtemp(prefix="keyless-") + "/ledger"
+    spark.createDataFrame([("a", 1)], "owner string, timestamp long").write.parquet(path)
+    with pytest.raises(KeyError, match="wallet key"):
+        read_transactions(spark, path)
+
+
+def test_nothing_is_written_without_wallets(spark):
+    folder = tempfile.mkdtemp(prefix="empty-")
+    save_model_tables(model_to_tables(spark, TOY), folder + "/model")
+    ledger(spark, [(None, 1, "deposit", "{}")]).write.parquet(folder + "/in")
+    assert not run_score_ledger(spark, folder + "/in", folder + "/model", folder + "/out")
+    assert not os.path.exists(folder + "/out")
 
 
 def test_model_round_trip_and_missing_table(spark):
@@ -78,24 +118,34 @@ def _spread_ledger(spark):
     return ledger(spark, rows)
 
 
-def test_upsert_equals_batch_and_reruns_are_noops(spark):
+@pytest.mark.parametrize("block_days", [1, 2, 5])
+def test_upsert_equals_batch_and_reruns_are_noops(spark, block_days):
     raw = _spread_ledger(spark)
     state = tempfile.mkdtemp(prefix="upsert-")
-    days = incremental.day_anchors(raw)
-    assert len(days) == 3
-    # merge the first day only, then resume: the result equals the batch scores
-    incremental.merge_day(spark, raw, TOY, state, days[0][0], days[0][1], None)
-    assert incremental.committed_days(spark, state) == [days[0][0].isoformat()]
-    run = incremental.committed_run_of_day(spark, state, days[0][0].isoformat())
-    first = spark.read.parquet(os.path.join(run, "scores"))
-    day0 = raw.filter(F.to_date("createdAt") == F.lit(days[0][0]))
-    assert _rows(first) == _rows(_batch_scores(day0))
-    final = _rows(incremental.run_upsert(spark, raw, TOY, state))
-    assert final == _rows(_batch_scores(raw))
-    assert _rows(incremental.run_upsert(spark, raw, TOY, state)) == final
-    # re-merging an already merged day from its predecessor gives the same state
-    incremental.merge_day(spark, raw, TOY, state, days[2][0], days[2][1], days[1][0].isoformat())
-    assert _rows(incremental.run_upsert(spark, raw, TOY, state)) == final
+    day = lambda d: raw.filter(F.dayofmonth("createdAt") == d)
+    # The second day arrives after the third; each call returns the scores of all rows so far.
+    first = day(7).union(day(9))
+    assert _rows(incremental.run_upsert(spark, first, TOY, state, block_days)) == _rows(_batch_scores(first))
+    for _ in range(2):
+        assert _rows(incremental.run_upsert(spark, raw, TOY, state, block_days)) == _rows(_batch_scores(raw))
+
+
+def test_upsert_keeps_the_scores_of_every_day(spark):
+    raw = _spread_ledger(spark)
+    state = tempfile.mkdtemp(prefix="upsert-")
+    incremental.run_upsert(spark, raw, TOY, state)
+    scores = spark.read.parquet(os.path.join(incremental.committed_blocks(spark, state)[0], "scores"))
+    for day in (7, 8, 9):
+        got = scores.filter(F.dayofmonth("as_of") == day).drop("as_of")
+        assert _rows(got) == _rows(_batch_scores(raw.filter(F.dayofmonth("createdAt") <= day)))
+
+
+def test_stream_reads_every_part_file(spark):
+    folder = tempfile.mkdtemp(prefix="stream-tables-")
+    save_model_tables(model_to_tables(spark, TOY), folder)
+    raw = _spread_ledger(spark)
+    raw.repartition(3).write.parquet(folder + "/lending_tx.parquet")
+    assert _rows(stream_wallet_scores(spark, folder)) == _rows(_batch_scores(raw))
 
 
 def test_stream_equals_batch_across_restart(spark):
