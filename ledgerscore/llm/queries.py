@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.llm import bpe, context_tree, exact_dedup, mixing, repeats, sharding, simhash, toxicity
+from ledgerscore.llm import bpe, context_tree, exact_dedup, licenses, mixing, repeats, sharding, simhash, toxicity
 
 SHARDS = 24
 
@@ -80,3 +80,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scored = context_tree.score_texts(_documents(spark, tables_dir), training=~held_out)
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in the documents, how much of each is there, and where."""
+    return licenses.find_licenses(_documents(spark, tables_dir))
