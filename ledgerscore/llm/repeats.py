@@ -10,11 +10,15 @@ by one position in it, that with the least hash of the next ``gram`` bytes, so
 equal strings have equal representatives; a position stands for all strings
 around it that chose it, and next to all positions leave after the first round.
 
-1. Positions are grouped by their next ``gram`` bytes; unique ones leave.
-2. The others are grouped by all that the strings they stand for cover.  Of an
+Each round takes positions that stand for a range of strings:
+
+1. They are grouped by the bytes that all their strings share.  A position for
+   which these are unique leaves: so are its strings.
+2. The others are grouped by all the bytes that their strings cover.  Of an
    equal group only the first occurrence stays, all others are repeats.
-3. Where the first round joins different neighbourhoods, as at the ends of a
-   shared passage, the single strings of the first occurrences are compared.
+3. Where the first step joins different surroundings, as at the ends of a shared
+   passage, the first occurrences go on to the next round with shorter ranges,
+   whose strings share more bytes.  In the last round a range is one string.
 
 Strings are told apart by 64-bit hashes.
 """
@@ -35,13 +39,34 @@ from ledgerscore.llm.rolling import SpanHashes, least_in_windows, mixed
 _PLACE = ["doc_id", "row", "start"]
 
 
-def _table(batch: pa.RecordBatch, rows: list[int], columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    at = pa.array(np.repeat(np.arange(len(rows)), rows))
-    return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").take(at), "row": batch.column("row").take(at)} | {k: pa.array(v) for k, v in columns.items()})
+_RANGE = {"shared": pa.int64(), "covered": pa.int64(), "start": pa.int64(), "more": pa.int32(), "lead": pa.int32()}
+
+
+def _ranges(spans: SpanHashes, shared: np.ndarray, chosen: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Columns of the ranges of strings from ``first`` to ``last``, represented by ``chosen``."""
+    covered = spans.at(first, last - first + length) + mixed((chosen - first).astype(np.uint64))
+    return shared.view(np.int64), covered.view(np.int64), first, last - first, chosen - first
 
 
-def _joined(parts: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+def _table(batch: pa.RecordBatch, counts: list[int], parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """The ranges of a batch of texts, ``counts`` of them for each."""
+    at = pa.array(np.repeat(np.arange(len(counts)), counts))
+    columns = [np.concatenate(c) for c in zip(*parts)] or [np.zeros(0, np.int64)] * len(_RANGE)
+    ranges = {name: pa.array(c.astype(kind.to_pandas_dtype()), kind) for (name, kind), c in zip(_RANGE.items(), columns)}
+    return pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").take(at), "row": batch.column("row").take(at)} | ranges)
+
+
+def _resolved(ranges: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Repeated bytes (doc_id, row, start, end), and the ranges that a next round has to cut."""
+    again = ranges.groupBy("shared").agg(F.count("*").alias("times"), F.min("covered").alias("low"), F.max("covered").alias("high"))
+    again = written(again.where("times > 1").select("shared", (F.col("low") != F.col("high")).alias("differing")), "repeats-shared")
+    # A passage can be in any number of documents: these joins have no aggregate on top, so Spark can split a hot key.
+    ranked = written(ranges.join(again, "shared"), "repeats-ranked")
+    place = F.struct(*_PLACE)
+    first = ranked.groupBy("shared", "covered").agg(F.min(place).alias("first"), *[F.max(c).alias(c) for c in ("more", "lead", "differing")])
+    first = written(first, "repeats-first")
+    later = ranked.join(first.select("shared", "covered", "first"), ["shared", "covered"]).where(place > F.col("first"))
+    return written(later.select("doc_id", "row", "start", (F.col("start") + F.col("more") + length).alias("end")), "repeats"), first.where("differing").select("first.*", "more", "lead")
 
 
 def _representatives(length: int, gram: int):
@@ -56,36 +81,39 @@ def _representatives(length: int, gram: int):
                 spans = SpanHashes(codes)
                 grams = spans.all(gram)
                 chosen, first, last = least_in_windows(grams, length - gram + 1)
-                around = spans.at(first, last - first + length) + mixed((chosen - first).astype(np.uint64))
                 counts.append(len(chosen))
-                parts.append((grams[chosen].view(np.int64), around.view(np.int64), first, last - first))
-            columns = [_joined(list(c)) for c in zip(*parts)] or [np.zeros(0, np.int64)] * 4
-            yield _table(batch, counts, dict(zip(("gram", "around", "start", "more"), columns)))
+                parts.append(_ranges(spans, grams[chosen], chosen, first, last, length))
+            yield _table(batch, counts, parts)
 
     return choose
 
 
-def _strings(length: int):
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shorter_ranges(length: int, width: int):
+    """Cuts ranges of strings at every ``width``-th distance from the position that represents them."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 64):
-            counts, starts, values = [], [], []
-            for text, wanted in zip(batch.column("text"), batch.column("wanted")):
+            counts, parts = [], []
+            for text, wanted in zip(batch.column("text"), batch.column("found")):
                 spans = SpanHashes(np.frombuffer(text.as_buffer(), np.uint8))
-                at = wanted.values.flatten()
-                first, more = (c.to_numpy(zero_copy_only=False) for c in at)
-                at = np.unique(np.repeat(first - np.concatenate([[0], np.cumsum(more + 1)[:-1]]), more + 1) + np.arange((more + 1).sum()))
-                counts.append(len(at))
-                starts.append(at)
-                values.append(spans.at(at, length).view(np.int64))
-            yield _table(batch, counts, {"start": _joined(starts), "string": _joined(values)})
+                start, more, lead = (c.to_numpy(zero_copy_only=False).astype(np.int64) for c in wanted.values.flatten())
+                chosen, far, near = start + lead, lead // width, (lead - more) // width
+                pieces = far - near + 1
+                of = np.repeat(np.arange(len(start)), pieces)
+                block = near[of] + np.arange(len(of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                chosen, start, last = chosen[of], start[of], (start + more)[of]
+                shared = spans.at(chosen - block * width, length - width + 1)
+                counts.append(len(of))
+                parts.append(_ranges(spans, shared, chosen, np.maximum(start, chosen - block * width - width + 1), np.minimum(last, chosen - block * width), length))
+            yield _table(batch, counts, parts)
 
-    return hashes
+    return cut
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         rows = []
-        for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
+        for text, spans in zip(batch.column("text"), batch.column("found").to_pylist()):
             text, kept, end, merged = text.as_py(), hashlib.sha256(), 0, []
             for span in sorted((s["start"], s["end"]) for s in spans or ()):
                 if merged and span[0] <= merged[-1][1]:
@@ -110,25 +138,17 @@ def repeated_spans(docs: DataFrame, length: int = 100, gram: int = 24, id_col: s
     their text; rows equal in both are one document and don't repeat each other.
     """
     source = text_bytes(docs, id_col, text_col).withColumn("row", F.xxhash64("text"))
-    key = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, row long"
-    positions = source.mapInArrow(_representatives(length, gram), f"{key}, gram long, around long, start long, more long")
-    again = positions.groupBy("gram").agg(F.count("*").alias("times"), F.min("around").alias("low"), F.max("around").alias("high"))
-    again = written(again.where("times > 1").select("gram", (F.col("low") != F.col("high")).alias("differing")), "repeats-short")
-    # A shared passage can be in any number of documents: both sides of these joins are stored or plain rows, so Spark can split them.
-    ranked = written(positions.join(again, "gram"), "repeats-ranked")
-    place = F.struct(*_PLACE)
-    first = written(ranked.groupBy("gram", "around").agg(F.min(place).alias("first"), F.max("more").alias("more"), F.max("differing").alias("differing")), "repeats-first")
-    later = ranked.join(first.select("gram", "around", "first"), ["gram", "around"]).where(place > F.col("first"))
-    spans = later.select("doc_id", "row", "start", (F.col("start") + F.col("more") + length).alias("end"))
-
-    by_document = lambda rows, *columns: rows.groupBy(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).agg(F.collect_list(F.struct(*columns)).alias("found"))
+    kind = source.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, row long, shared long, covered long, start long, more int, lead int"
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("row") == F.col("_row"))
-    wanted = by_document(first.where("differing").select("first.*", "more"), "start", "more")
-    strings = source.join(wanted, same).select("doc_id", "row", "text", F.col("found").alias("wanted"))
-    strings = written(strings.mapInArrow(_strings(length), f"{key}, start long, string long"), "repeats-strings")
-    earliest = written(strings.groupBy("string").agg(F.count("*").alias("times"), F.min(place).alias("first")).where("times > 1").select("string", "first"), "repeats-strings-first")
-    single = strings.join(earliest, "string").where(place > F.col("first")).select("doc_id", "row", "start", (F.col("start") + length).alias("end"))
-
-    found = by_document(spans.unionByName(single), "start", "end")
-    cut = source.join(found, same, "left").select("doc_id", "text", F.col("found").alias("spans"))
-    return cut.mapInArrow(_cut, f"{key.split(',')[0]}, n_bytes long, removed array<struct<start: long, end: long>>, kept_sha256 string")
+
+    def with_text(rows: DataFrame, how: str, *columns: str) -> DataFrame:
+        found = rows.groupBy(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).agg(F.collect_list(F.struct(*columns)).alias("found"))
+        return source.join(found, same, how).select("doc_id", "row", "text", "found")
+
+    spans, open_ranges = _resolved(source.mapInArrow(_representatives(length, gram), schema), length)
+    for width in (8, 1):
+        shorter = with_text(open_ranges, "inner", "start", "more", "lead").mapInArrow(_shorter_ranges(length, width), schema)
+        more_spans, open_ranges = _resolved(written(shorter, "repeats-ranges"), length)
+        spans = spans.unionByName(more_spans)
+    return with_text(spans, "left", "start", "end").mapInArrow(_cut, f"doc_id {kind}, n_bytes long, removed array<struct<start: long, end: long>>, kept_sha256 string")
