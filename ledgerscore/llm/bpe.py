@@ -27,7 +27,7 @@ from ledgerscore.llm.common import small_batches, texts
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Split parts whose ids are remembered at once.
-REMEMBERED = 200_000
+REMEMBERED = 700_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -78,7 +78,7 @@ class BytePairEncoder(dict):
         """Whether an encoding can have ``right`` just after ``left``."""
         known = self.compatible.get((left, right))
         if known is None:
-            if len(self.compatible) > 2 * REMEMBERED:
+            if len(self.compatible) > REMEMBERED:
                 self.compatible.clear()
             known = self.merge(self.bytes_of[left] + self.bytes_of[right]) == [left, right]
             self.compatible[left, right] = known
