@@ -14,12 +14,13 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerscore.llm.common import small_batches, texts
 
@@ -162,12 +163,15 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_i
 
 def decode_documents(encoded: DataFrame, vocabulary_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """Adds ``text``, the decoded text, to the id and token ids of every row; null ids give an empty text."""
-    source, vocabulary = encoded.select(encoded[id_col].alias("doc_id"), encoded[ids_col].alias("ids")), read_vocabulary(encoded.sparkSession, vocabulary_path)
+    ids = F.coalesce(encoded[ids_col], F.array().cast("array<int>"))
+    source, vocabulary = encoded.select(encoded[id_col].alias("doc_id"), ids.alias("ids")), read_vocabulary(encoded.sparkSession, vocabulary_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary.value)
         for batch in small_batches(batches):
-            text = pa.array([encoder.decode(ids.as_py() or []) for ids in batch.column("ids")], pa.string())
+            column = batch.column("ids")
+            every, ends = column.values.to_numpy(), column.offsets.to_pylist()
+            text = pa.array([encoder.decode(every[a:b].tolist()) for a, b in pairwise(ends)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, text], ["doc_id", "ids", "text"])
 
     return source.mapInArrow(decode, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")
