@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.functions.time import event_date, event_time
 from ledgerscore.operators import features as feat
-from ledgerscore.operators import reports, scoring, segments, timeseries, training
+from ledgerscore.operators import reports, scoring, segments, timeseries, training, valuation
 from ledgerscore.operators.normalize import (
     normalize_ledger as _normalize,
     payload_fields,
@@ -95,6 +95,22 @@ def quarantine_ledger_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(rejected_rows(src.read_lending_tx(spark, tables_dir)), fresh_dir(spark, "quarantined-ledger-rows"))
 
 
+def deduplicate_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per on-chain event, written as a clean copy of the ledger."""
+    return materialize(valuation.newest_records(src.read_lending_tx(spark, tables_dir)), fresh_dir(spark, "clean-ledger"))
+
+
+def value_transactions_in_usd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both protocols' transactions at the market price of their time."""
+    lending, pool = src.read_lending_tx(spark, tables_dir), src.read_pool_events(spark, tables_dir)
+    return valuation.value_transactions(lending, pool, src.read_asset_units(spark, tables_dir))
+
+
+def liquidation_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What liquidations cost each wallet."""
+    return valuation.liquidation_losses(src.read_lending_tx(spark, tables_dir), src.read_asset_units(spark, tables_dir))
+
+
 def unkeyed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.unkeyed_rows(_tx(spark, tables_dir))
 
