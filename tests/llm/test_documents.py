@@ -95,6 +95,12 @@ def test_encoding_equals_the_tokenizer_and_decodes_to_the_text(odd_docs, vocabul
         assert encoder.encode(text) == reference.encode(text, add_special_tokens=False).ids
 
 
+def test_missing_ids_decode_to_an_empty_text(spark, vocabulary):
+    ids = bpe.encode_documents(spark.createDataFrame([(1, "two words")], "doc_id long, text string"), vocabulary).first().ids
+    rows = spark.createDataFrame([(1, None), (2, ids), (3, [])], "doc_id long, ids array<int>").coalesce(1)
+    assert {r.doc_id: r.text for r in bpe.decode_documents(rows, vocabulary).collect()} == {1: "", 2: "two words", 3: ""}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, "w " * rng.randint(0, 400), rng.choice(["a", "b", "c", None])) for i in range(400)]
