@@ -34,7 +34,7 @@ _WORD, _STRING = 0, 1
 
 def _strings(words: list[bytes], depth: int, part: int = 1 << 22) -> Iterator[np.ndarray]:
     """Each byte of a text with the ``depth`` bytes before it, as one number; an end precedes the text."""
-    codes = np.frombuffer(END * depth + b"".join(w + b" " for w in words) + END, np.uint8)
+    codes = np.frombuffer(END * depth + b" ".join([*words, END]), np.uint8)
     for begin in range(0, len(codes) - depth, part):
         piece = codes[begin : begin + part + depth].astype(np.int64)
         keys = piece[: len(piece) - depth]
@@ -77,49 +77,117 @@ class _Tally:
         return keys, np.bincount(at, np.concatenate([c for _, c in self.waiting]), len(keys)).astype(np.int64)
 
 
-def _log_gamma(x: Column) -> Column:
+class _Lookup:
+    """Values of numbers, found in a table by a hash; a search finds those whose place another one took."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        order = np.argsort(keys)
+        self.keys, self.values = keys[order], values[order]
+        bits = len(keys).bit_length() + 2
+        self.shift = np.uint64(64 - bits)
+        self.key_at, self.value_at = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits)
+        places = self._places(keys)
+        self.key_at[places] = keys
+        self.value_at[places] = values
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        places = self._places(keys)
+        found = self.value_at[places]
+        others = np.flatnonzero(self.key_at[places] != keys)
+        found[others] = self.values[np.searchsorted(self.keys, keys[others])]
+        return found
+
+
+def _log_gamma(x, maths):
     """Logarithm of the gamma function for x >= 0.5, by Stirling's series eight steps up."""
     up = x + 8
     steps = x
     for i in range(1, 8):
         steps = steps * (x + i)
-    return (up - 0.5) * F.log(up) - up + 0.5 * math.log(2 * math.pi) + 1 / (12 * up) - 1 / (360 * up * up * up) - F.log(steps)
+    return (up - 0.5) * maths.log(up) - up + 0.5 * math.log(2 * math.pi) + 1 / (12 * up) - 1 / (360 * up * up * up) - maths.log(steps)
+
+
+def _weigh(n0, n1, longer, maths):
+    """A context's estimate of a one, the weight of that estimate, and the log probability of all it has seen.
+
+    ``longer`` is the log probability by its longer contexts, None if it has
+    none.  Works on columns and on arrays: ``maths`` is the module with their functions.
+    """
+    own = _log_gamma(n0 + 0.5, maths) + _log_gamma(n1 + 0.5, maths) - _log_gamma(n0 + n1 + 1, maths) - math.log(math.pi)
+    estimate = (n1 + 0.5) / (n0 + n1 + 1)
+    if longer is None:
+        return estimate, own * 0 + 1, own
+    apart = maths.abs(own - longer)
+    both = (own + longer + apart) / 2 + maths.log1p(maths.exp(-apart))
+    return estimate, maths.exp(own - both), both - math.log(2)
+
+
+def _last_bytes(length: int) -> int:
+    return (1 << 8 * length) - 1
 
 
-def code_lengths(strings: DataFrame, depth: int) -> DataFrame:
+class _Branch:
+    """The tree from contexts of ``top`` bytes to those of ``depth``, for all strings that end in some of the former."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, depth: int, top: int) -> None:
+        symbol = keys & 255
+        self.bits = np.stack([(symbol >> (7 - i)) & 1 for i in range(8)])
+        nodes, self.at = np.unique(np.stack([(keys >> 8 << 8) + (1 << i) + (symbol >> (8 - i)) for i in range(8)]), return_inverse=True)
+        counts, at = np.broadcast_to(counts, self.bits.shape).ravel(), self.at.ravel()
+        n1 = np.bincount(at, counts * self.bits.ravel(), len(nodes))
+        n0, longer, self.levels = np.bincount(at, counts, len(nodes)) - n1, None, []
+        for length in range(depth, top - 1, -1):
+            estimate, weight, block = _weigh(n0, n1, longer, np)
+            if length == top:
+                self.top = {"context": nodes >> 8, "node": nodes & 255, "n0": n0, "n1": n1, "estimate": estimate, "weight": weight, "block": block}
+                break
+            nodes, up = np.unique(nodes & _last_bytes(length), return_inverse=True)
+            self.levels.append((up, n0 + n1 > 0, estimate, weight))
+            n0, n1, longer = (np.bincount(up, c, len(nodes)) for c in (n0, n1, block))
+
+    def code_lengths(self, sure: np.ndarray, left: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Log10 probability of each string's last byte, from what its context of ``top`` bytes has decided."""
+        for up, seen, estimate, weight in reversed(self.levels):
+            sure, left, ends = sure[up], left[up], ends[up]
+            sure, left, ends = np.where(seen, sure + left * weight * estimate, ends), np.where(seen, left * (1 - weight), 0), np.where(seen, sure + left * estimate, ends)
+        one = ends[self.at]
+        return np.log10(np.where(self.bits == 1, one, 1 - one)).sum(axis=0)
+
+
+def code_lengths(strings: DataFrame, depth: int, task_rows: int = 400_000) -> DataFrame:
     """``value``, the log10 probability of each string's last byte after the ones before it.
 
-    ``strings`` has ``key`` (``depth`` + 1 bytes as a number) and ``count`` (how
-    often training has it, 0 for strings that are only to be scored).
+    ``strings`` is a stored table with ``key`` (``depth`` + 1 bytes as a number)
+    and ``count`` (how often training has it, 0 for strings that are only to be
+    scored).  The two longest levels of the tree are weighed branch by branch: a
+    branch has at most the 2**24 strings that three free bytes allow, and a task
+    gets branches with ``task_rows`` strings on average.  The levels above them
+    are far smaller tables.
     """
-    symbol = F.col("key").bitwiseAND(F.lit(255))
-    decisions = F.array(*[F.struct((F.lit(1 << i) + F.shiftright(symbol, 8 - i)).alias("node"), F.shiftright(symbol, 7 - i).bitwiseAND(F.lit(1)).alias("bit")) for i in range(8)])
-    coded = strings.select("key", "count", F.shiftright("key", 8).alias("context"), F.explode(decisions).alias("d")).select("key", "count", "context", "d.node", "d.bit")
-    level = coded.groupBy("context", "node").agg(F.sum(F.col("count") * (1 - F.col("bit"))).alias("n0"), F.sum(F.col("count") * F.col("bit")).alias("n1")).withColumn("longer", F.lit(None).cast("double"))
-    n0, n1 = F.col("n0").cast("double"), F.col("n1").cast("double")
-    own = _log_gamma(n0 + 0.5) + _log_gamma(n1 + 0.5) - _log_gamma(n0 + n1 + 1) - math.log(math.pi)
-    levels = []
-    for length in range(depth, -1, -1):
-        level = level.withColumn("own", own).withColumns(
-            {
-                "estimate": (n1 + 0.5) / (n0 + n1 + 1),
-                "weight": F.when(F.col("longer").isNull(), 1.0).otherwise(1 / (1 + F.exp(F.least(F.col("longer") - F.col("own"), F.lit(700.0))))),
-                "block": F.when(F.col("longer").isNull(), F.col("own")).otherwise(
-                    F.greatest("own", "longer") + F.log1p(F.exp(-F.abs(F.col("own") - F.col("longer")))) - math.log(2)
-                ),
-            }
-        )
-        level = written(level.select("context", "node", "n0", "n1", "estimate", "weight", "block"), "context-level")
-        levels.append(level)
-        if length:
-            shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * (length - 1)) - 1))
-            level = level.groupBy(shorter.alias("context"), "node").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum("block").alias("longer"))
+    top = max(depth - 2, 0)
+    tasks = strings.count() // task_rows + 1
+    task = lambda context: F.pmod(F.xxhash64(context.bitwiseAND(F.lit(_last_bytes(top)))), F.lit(tasks)).cast("int").alias("task")
+    dealt = strings.select(task(F.shiftright("key", 8)), "key", "count")
+
+    def branch(table: pa.Table) -> _Branch:
+        return _Branch(table.column("key").to_numpy(), table.column("count").to_numpy(), depth, top)
+
+    summary = "context long, node long, n0 double, n1 double, estimate double, weight double, block double"
+    levels = [written(dealt.groupBy("task").applyInArrow(lambda table: pa.table(branch(table).top), summary), "context-level")]
+    for length in range(top - 1, -1, -1):
+        shorter = F.col("context").bitwiseAND(F.lit(_last_bytes(length)))
+        level = levels[-1].groupBy(shorter.alias("context"), "node").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum("block").alias("longer"))
+        weighed = _weigh(F.col("n0"), F.col("n1"), F.col("longer"), F)
+        levels.append(written(level.select("context", "node", "n0", "n1", *[c.alias(n) for c, n in zip(weighed, ("estimate", "weight", "block"))]), "context-level"))
     # From the shortest context to the longest: what is decided so far, the weight left, and the estimate if it ends here.
     path = levels[-1].select("context", "node", (F.col("weight") * F.col("estimate")).alias("sure"), (1 - F.col("weight")).alias("left"), F.col("estimate").alias("ends"))
-    for length in range(1, depth + 1):
+    for length in range(1, top + 1):
         seen = F.col("n0") + F.col("n1") > 0
         parent = path.select(F.col("context").alias("_context"), F.col("node").alias("_node"), "sure", "left", "ends")
-        here = levels[depth - length].join(parent, (F.col("context").bitwiseAND(F.lit((1 << 8 * (length - 1)) - 1)) == F.col("_context")) & (F.col("node") == F.col("_node")))
+        here = levels[top - length].join(parent, (F.col("context").bitwiseAND(F.lit(_last_bytes(length - 1))) == F.col("_context")) & (F.col("node") == F.col("_node")))
         path = here.select(
             "context",
             "node",
@@ -127,8 +195,15 @@ def code_lengths(strings: DataFrame, depth: int) -> DataFrame:
             F.when(seen, F.col("left") * (1 - F.col("weight"))).otherwise(0.0).alias("left"),
             F.when(seen, F.col("sure") + F.col("left") * F.col("estimate")).otherwise(F.col("ends")).alias("ends"),
         )
-    one = path.select("context", "node", F.col("ends").alias("one"))
-    return coded.join(one, ["context", "node"]).groupBy("key").agg(F.sum(F.log10(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))).alias("value"))
+
+    def finish(table: pa.Table, path: pa.Table) -> pa.Table:
+        found = branch(table)
+        context, node, *decided = (path.column(c).to_numpy() for c in ("context", "node", "sure", "left", "ends"))
+        order = np.argsort(context << 8 | node)  # as the branch has them
+        return pa.table({"key": table.column("key"), "value": found.code_lengths(*(c[order] for c in decided))})
+
+    above = path.select(task(F.col("context")), "context", "node", "sure", "left", "ends")
+    return dealt.groupBy("task").cogroup(above.groupBy("task")).applyInArrow(finish, "key long, value double")
 
 
 def score_texts(docs: DataFrame, training: Column, depth: int = 5, chunk_bytes: int = 48 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -174,8 +249,7 @@ def score_texts(docs: DataFrame, training: Column, depth: int = 5, chunk_bytes:
 
     def score(table: pa.Table, model: pa.Table) -> pa.Table:
         kind, key, value = (model.column(c).to_numpy() for c in ("kind", "key", "value"))
-        order = np.argsort(key[kind == _STRING])
-        strings, lengths = key[kind == _STRING][order], value[kind == _STRING][order]
+        length_of = _Lookup(key[kind == _STRING], value[kind == _STRING])
         count_of = dict(zip(key[kind == _WORD].tolist(), value[kind == _WORD].tolist()))
         count_of_word: dict[bytes, float] = {}
         rows = []
@@ -186,7 +260,7 @@ def score_texts(docs: DataFrame, training: Column, depth: int = 5, chunk_bytes:
             counts = np.fromiter(map(count_of_word.__getitem__, found), np.float64, len(found))
             total, size = 0.0, 0
             for keys in _strings(found[:-1], depth):
-                total += lengths[np.searchsorted(strings, keys)].sum()
+                total += length_of(keys).sum()
                 size += len(keys)
             rows.append((size, len(found), int((counts > 0).sum()), float(np.log10(counts + 1).sum() - len(found) * math.log10(tokens + different + 1)), float(total)))
         columns = dict(zip(("n_bytes", "n_tokens", "n_known", "base_score", "score"), map(pa.array, zip(*rows))))
