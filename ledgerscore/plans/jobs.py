@@ -31,7 +31,7 @@ from ledgerscore.operators.training import (
 from ledgerscore.sources.ledger import read_transactions
 from ledgerscore.sources.model_store import FrozenModel, load_model, model_to_tables, save_model_tables
 from ledgerscore.sources.schemas import SCORE_WEIGHTS_SCHEMA
-from ledgerscore.sources.sinks import has_wallets, write_scores
+from ledgerscore.sources.sinks import has_wallets, object_files, write_scores
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -59,7 +59,8 @@ def run_score_ledger(
     tx = normalize_ledger(read_transactions(spark, input_path, fmt))
     if not has_wallets(tx):
         return False
-    write_scores(score_ledger_table(tx, model), output_path, out_fmt)
+    n_files = object_files(tx) if out_fmt == "object" else 1
+    write_scores(score_ledger_table(tx, model), output_path, out_fmt, n_files=n_files)
     return True
 
 

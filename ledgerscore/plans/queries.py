@@ -34,7 +34,7 @@ from ledgerscore.sources.model_store import (
     save_model_tables,
 )
 from ledgerscore.sources.schemas import SCORES_SCHEMA
-from ledgerscore.sources.sinks import has_wallets, read_scores_object, write_scores_object
+from ledgerscore.sources.sinks import has_wallets, object_files, read_scores_object, write_scores_object
 from ledgerscore.sources.storage import fresh_dir
 
 
@@ -364,9 +364,10 @@ def liquidated_wallet_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_scores_object(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores written as JSON object files, returned as read back."""
     target = fresh_dir(spark, "wallet-scores-json")
-    if not has_wallets(_tx(spark, tables_dir)):
+    tx = _tx(spark, tables_dir)
+    if not has_wallets(tx):
         return spark.createDataFrame([], "walletaddress string, score int")
-    write_scores_object(_scores(spark, tables_dir), target)
+    write_scores_object(_scores(spark, tables_dir), target, object_files(tx))
     return read_scores_object(spark, target)
 
 

@@ -52,6 +52,15 @@ def test_scores_object_round_trip(spark, n_files):
                     assert keys == sorted(keys)
 
 
+def test_score_command_spreads_many_wallets_over_objects(spark):
+    folder = tempfile.mkdtemp(prefix="objects-")
+    save_model_tables(model_to_tables(spark, TOY), folder + "/model")
+    ledger(spark, [(f"w{i}", 1704067200000 + i, "deposit", '{"amount":"1"}') for i in range(1000)]).write.parquet(folder + "/in")
+    assert main(["score", "--input", folder + "/in", "--model", folder + "/model", "--output", folder + "/out", "--output-format", "object"]) == 0
+    sizes = [len(json.loads(r.value)) for r in spark.read.option("wholetext", True).text(folder + "/out").collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 500
+
+
 @pytest.mark.parametrize("key", ["walletaddress", "userWallet", "from"])
 @pytest.mark.parametrize("fmt", ["parquet", "json", "jsonl"])
 def test_score_command_finds_the_wallet_column(spark, key, fmt):
