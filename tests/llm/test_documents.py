@@ -194,6 +194,14 @@ def test_license_notices_are_found_with_small_changes(spark):
     assert rows[0][1][found[0].start : found[0].end] == notice
 
 
+def test_whole_license_texts_and_proprietary_notices_are_found():
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    names = lambda text: [n for n, *_ in index.scan(text.encode(), 0.8)]
+    assert names("The report. All rights reserved. The end.") == ["LicenseRef-Proprietary"]
+    for name, text in licenses._full_texts().items():
+        assert [(n, c) for n, c, *_ in index.scan(f"Some words first. {text} And some after.".encode(), 0.8)] == [(name, 1.0)]
+
+
 def test_empty_tables_give_empty_results(odd_docs, vocabulary):
     none = odd_docs.limit(0)
     assert exact_dedup.mark_duplicates(none).isEmpty()
