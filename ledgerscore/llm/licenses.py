@@ -198,7 +198,7 @@ class NoticeIndex:
             name, template, telling = self.templates[number]
             for diagonal, band in self.candidates(places, len(template)):
                 score, matched, told, first, end = align(words, template, telling, diagonal, band)
-                if matched >= least_coverage * len(template):
+                if matched >= least_coverage * len(template) and told == telling.sum():
                     found.append((score, matched / len(template), name, int(starts[first]), int(ends[end])))
         chosen: list[tuple[str, float, int, int]] = []
         for _, coverage, name, start, end in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[3])):

@@ -200,6 +200,19 @@ def test_whole_license_texts_and_proprietary_notices_are_found():
     assert names("The report. All rights reserved. The end.") == ["LicenseRef-Proprietary"]
     for name, text in licenses._full_texts().items():
         assert [(n, c) for n, c, *_ in index.scan(f"Some words first. {text} And some after.".encode(), 0.8)] == [(name, 1.0)]
+    assert names(licenses._full_texts()["CC-BY-SA-4.0"].replace("ShareAlike", "")) == []
+
+
+@pytest.mark.parametrize(
+    "name,words",
+    [("GPL-2.0", "GNU General Public License|2"), ("GPL-3.0", "GNU General Public License|3"), ("LGPL-3.0", "GNU Lesser General Public License|3"), ("AGPL-3.0", "GNU Affero General Public License|3")],
+)
+def test_neighbouring_licenses_are_told_apart(name, words):
+    title, version = words.split("|")
+    notice = f"This program is free software: you can redistribute it and/or modify it under the terms of the {title} as published by the Free Software Foundation, either version {version} of the License, or any later version."
+    index = licenses.NoticeIndex(licenses.NOTICES)
+    assert [n for n, *_ in index.scan(notice.encode(), 0.8)] == [name]
+    assert index.scan(b"Released under the Foo License. Licensed under CC BY 9.0", 0.8) == []
 
 
 def test_empty_tables_give_empty_results(odd_docs, vocabulary):
