@@ -123,23 +123,34 @@ def _calibrated(counts: list[tuple[float, int, int]]) -> tuple[float, float]:
     return (float(at[0]), float(at[1])) if at[1] > 0 else (Lexicon.intercept, Lexicon.slope)
 
 
+def _surprise(toxic: int, clean: int, share: float) -> float:
+    """Least -log probability (Chernoff's bound) that so many of a word's texts are toxic by chance, if ``share`` of all texts are."""
+    found = toxic / (toxic + clean)
+    if found <= share:
+        return 0.0
+    return toxic * math.log(found / share) + (clean * math.log((1 - found) / (1 - share)) if clean else 0.0)
+
+
 def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     training_rows: int = 50_000,
     most_terms: int = 2_000,
     least_contexts: int = 5,
-    least_odds: float = 4.0,
+    most_chance: float = 0.01,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> Lexicon:
     """Fits a lexicon to ``labels`` (doc_id, toxic 0/1).
 
     At most ``training_rows`` labelled rows, chosen by a hash of the id, are
-    used, so they can go to every task.  The lexicon has the ``most_terms``
-    words that tell toxic texts best, each seen in ``least_contexts`` different
-    contexts or more and ``exp(least_odds)`` times as common in toxic texts.  Rows without a label or id are not used; without any
-    labelled row of each kind the lexicon is empty.
+    used, so they can go to every task.  Of the ``most_terms`` words that
+    tell toxic texts best, each 4.5 times as common there, the lexicon has those whose own evidence holds, however
+    common other terms are: seen in ``least_contexts`` different toxic texts or
+    more, and in fewer clean ones, so often that chance would bring about a
+    single such word in all texts with a probability of ``most_chance`` at most.
+    Texts that share the context of a word count as one.  Rows without a label
+    or id are not used; without any labelled row of each kind the lexicon is empty.
     """
     sample = labels.where("toxic is not null and doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.max("toxic").cast("int").alias("toxic"))
     sample = F.broadcast(sample.orderBy(F.xxhash64("_id"), "_id").limit(training_rows))
@@ -154,22 +165,30 @@ def learn_lexicon(
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), found], ["toxic", "words"])
 
     share = lambda toxic: (F.col(f"n{toxic}") + 0.5) / (sizes[toxic] + 1)
-    candidates = (
+    common = written(
         training.mapInArrow(words, "toxic int, words array<string>")
         .select("toxic", F.explode("words").alias("term"))
         .groupBy("term")
         .agg(F.count_if(F.col("toxic") == 1).alias("n1"), F.count_if(F.col("toxic") == 0).alias("n0"))
-        .where((F.col("n1") >= least_contexts) & (F.log(share(1) / share(0)) > 1.5))
+        .where(F.col("n1") + F.col("n0") >= least_contexts),
+        "toxicity-words",
+    )
+    candidates = (
+        common.where((F.col("n1") >= least_contexts) & (F.log(share(1) / share(0)) > 1.5))
         .orderBy((F.col("n1") * F.log(share(1) / share(0))).desc(), "term")
         .limit(most_terms)
     )
-    contexts = written(_contexts(training, [r["term"] for r in candidates.select("term").collect()]), "toxicity-contexts")
+    in_texts = {r["term"]: r for r in candidates.collect()}
+    contexts = written(_contexts(training, list(in_texts)), "toxicity-contexts")
     counts = [F.count_if(F.col("toxic") == 1).alias("n1"), F.count_if(F.col("toxic") == 0).alias("n0")]
     odds = lambda r: math.log((r["n1"] + 0.5) / (sizes[1] + 1)) - math.log((r["n0"] + 0.5) / (sizes[0] + 1))
-    # Chance and copies bring a rare word into a few contexts; a term of the lexicon is in far more of them.
-    seen = [r for r in contexts.groupBy("term").agg(*counts).collect() if r["n1"] >= least_contexts and odds(r) > least_odds]
-    floor = 0.1 * max((r["n1"] for r in seen), default=0)
-    weights = {r["term"]: odds(r) for r in seen if r["n1"] >= floor}
+    least_surprise = math.log(max(common.count(), 1) / most_chance)
+    weights = {}
+    for r in contexts.groupBy("term").agg(*counts).collect():
+        # A long text has many contexts of a word, and copies share theirs: neither is more than one text's evidence.
+        seen = {n: min(r[n], in_texts[r["term"]][n]) for n in ("n1", "n0")}
+        if seen["n1"] >= least_contexts and seen["n1"] > seen["n0"] and _surprise(seen["n1"], seen["n0"], sizes[1] / (sizes[0] + sizes[1])) >= least_surprise:
+            weights[r["term"]] = odds(seen)
     phrases = contexts.where("before <> ''").select("toxic", "term", F.concat_ws(" ", "before", "term").alias("phrase"), F.col("after").alias("rest")).union(
         contexts.where("after <> ''").select("toxic", "term", F.concat_ws(" ", "term", "after"), "before")
     )

@@ -174,6 +174,14 @@ def test_toxicity_learns_terms_and_sees_through_disguise(spark):
     assert toxicity.density(["blarg", "tea"], harmless.automaton()) == 0.0
 
 
+def test_a_rare_toxic_term_counts_beside_common_ones(spark):
+    rng = random.Random(7)
+    plain = lambda: " ".join("".join(rng.choice("aeioumnrst") for _ in range(rng.randint(2, 6))) for _ in range(30))
+    rows = [(i, f"{plain()} {'blarg' if i % 80 == 0 else 'zonker'} {plain()}" if i % 4 == 0 else plain(), int(i % 4 == 0)) for i in range(1200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert set(toxicity.learn_lexicon(table, table.select("doc_id", "toxic")).weights) == {"zonker", "blarg"}
+
+
 def test_model_probabilities_sum_to_one_and_learn(spark):
     rows = [((context << 8) | symbol, seen * (symbol % 3)) for context, seen in ((65, 3), (66, 0)) for symbol in range(256)]
     sums = defaultdict(float)
