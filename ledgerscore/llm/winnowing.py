@@ -19,18 +19,19 @@ from pyspark.sql import functions as F
 from ledgerscore.llm.common import small_batches
 from ledgerscore.llm.rolling import SpanHashes, least_in_windows
 
-GRAM, WINDOW = 16, 48
+GRAM, WINDOW = 6, 12
 
 
 def winnow(text: str, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """Kept 32-bit hashes in text order and their positions (code points).
 
-    A text with fewer k-grams than a window has one kept hash, one shorter than
-    ``gram`` that of the whole text; so has the empty text.
+    A window covers at most a third of a text's k-grams, so that a short text
+    keeps several hashes, those of the full window among them.  A text shorter
+    than ``gram`` has one hash, that of the whole text; so has the empty text.
     """
     codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     hashes = SpanHashes(codes).all(min(gram, len(codes)))
-    positions = least_in_windows(hashes, min(window, len(hashes)))[0]
+    positions = least_in_windows(hashes, max(1, min(window, len(hashes) // 3)))[0]
     return (hashes[positions] >> np.uint64(32)).astype(np.uint32), positions
 
 

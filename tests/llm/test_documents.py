@@ -159,6 +159,14 @@ def test_winnowing_keeps_a_hash_of_every_long_shared_passage():
     assert winnowing.likeness(winnowing.winnow("")[0], winnowing.winnow("")[0]) == 1.0
 
 
+def test_short_texts_are_like_their_edited_version():
+    rng = random.Random(8)
+    for length in range(10, 95):
+        text, other = ("".join(rng.choice("abcdefghijklmnop ") for _ in range(length)) for _ in range(2))
+        hashes, edited, following = (winnowing.winnow(t)[0] for t in (text, text[: length - length // 3] + other[: length // 3], other))
+        assert winnowing.likeness(hashes, edited) > winnowing.likeness(hashes, following)
+
+
 def test_toxicity_learns_terms_and_sees_through_disguise(spark):
     rng = random.Random(6)
     plain = lambda: " ".join("".join(rng.choice("aeioumnrst") for _ in range(rng.randint(2, 6))) for _ in range(30))
