@@ -1,8 +1,9 @@
 """The text operators applied to a folder of tables.
 
 Each function takes ``(spark, tables_dir)``, where ``tables_dir`` holds
-``documents.parquet`` (doc_id, text, lang, source, n_chars) and
-``labels.parquet`` (doc_id, quality, toxic), and covers the whole tables.
+``documents.parquet`` (doc_id, text, lang, source, n_chars),
+``labels.parquet`` (doc_id, quality, toxic), ``pages.parquet`` (page_id, url,
+html) and ``embeddings.parquet`` (vec_id, embedding), and covers the whole tables.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.llm import bpe, context_tree, exact_dedup, licenses, mixing, repeats, sharding, simhash, toxicity
+from ledgerscore.llm import bpe, context_tree, exact_dedup, licenses, mixing, repeats, sharding, simhash, toxicity, whitening
 
 SHARDS = 24
 
@@ -85,3 +86,18 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in the documents, how much of each is there, and where."""
     return licenses.find_licenses(_documents(spark, tables_dir))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading principal components, scaled to variance one: a row for each component."""
+    found = whitening.whiten(spark.read.parquet(os.path.join(tables_dir, "embeddings.parquet")), components=4, scale=256)
+    listed = found.select("*", F.posexplode("whitened").alias("at", "value"))
+    return listed.select(
+        "vec_id",
+        (F.col("at") + 1).cast("int").alias("component"),
+        "n",
+        F.expr("try_cast(deviation AS bigint)").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.col("explained")[F.col("at")].alias("explained"),
+        "identity_error",
+    )
