@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.llm import bpe, context_tree, exact_dedup, licenses, mixing, repeats, sharding, simhash, toxicity, whitening
+from ledgerscore.llm import bpe, context_tree, exact_dedup, licenses, mixing, pages, repeats, sharding, simhash, toxicity, whitening
 
 SHARDS = 24
 
@@ -101,3 +101,10 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("explained")[F.col("at")].alias("explained"),
         "identity_error",
     )
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    table = spark.read.parquet(os.path.join(tables_dir, "pages.parquet"))
+    found = pages.extract_articles(table, pages.learn_scores(table), keep=("page_id", "url"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
