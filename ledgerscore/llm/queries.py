@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerscore.llm import bpe, context_tree, exact_dedup, licenses, mixing, pages, repeats, sharding, simhash, toxicity, whitening
+from ledgerscore.llm import bpe, context_tree, exact_dedup, licenses, mixing, pages, phrases, repeats, sharding, simhash, toxicity, whitening
 
 SHARDS = 24
 
@@ -108,3 +108,8 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = spark.read.parquet(os.path.join(tables_dir, "pages.parquet"))
     found = pages.extract_articles(table, pages.learn_scores(table), keep=("page_id", "url"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_documents(spark, tables_dir), least=10, most=2000).withColumnRenamed("language", "lang")
