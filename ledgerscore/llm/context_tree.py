@@ -47,34 +47,46 @@ def _word_key(word: bytes) -> int:
     return xxhash.xxh3_64_intdigest(word) - (1 << 63)
 
 
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    keys = keys[order]
+    begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[begins], np.add.reduceat(counts[order], begins)
+
+
 class _Tally:
-    """Counts of numbers, added up in parts."""
+    """Counts of numbers.  Parts of like size are merged as they come, so memory follows the different numbers."""
 
-    def __init__(self) -> None:
-        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    def __init__(self, part: int = 1 << 21) -> None:
+        self.part, self.size = part, 0
         self.raw: dict[int, list[np.ndarray]] = {0: [], 1: []}
-        self.size = 0
+        self.packed: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, keys: np.ndarray, weight: int) -> None:
         self.raw[weight].append(keys)
         self.size += len(keys)
-        if self.size > 1 << 22:
+        if self.size > self.part:
             self.pack()
 
     def pack(self) -> None:
         for weight, arrays in self.raw.items():
             if arrays:
                 keys, counts = np.unique(np.concatenate(arrays), return_counts=True)
-                self.waiting.append((keys, counts * weight))
+                self.packed.append((keys, (counts * weight).astype(np.int32)))
                 arrays.clear()
+                while len(self.packed) > 1 and len(self.packed[-2][0]) < 2 * len(self.packed[-1][0]):
+                    self.merge()
         self.size = 0
 
+    def merge(self) -> None:
+        (keys, counts), (more, of_more) = self.packed.pop(), self.packed.pop()
+        self.packed.append(_summed(np.concatenate([keys, more]), np.concatenate([counts, of_more])))
+
     def total(self) -> tuple[np.ndarray, np.ndarray]:
         self.pack()
-        if not self.waiting:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        keys, at = np.unique(np.concatenate([k for k, _ in self.waiting]), return_inverse=True)
-        return keys, np.bincount(at, np.concatenate([c for _, c in self.waiting]), len(keys)).astype(np.int64)
+        while len(self.packed) > 1:
+            self.merge()
+        return self.packed[0] if self.packed else (np.zeros(0, np.int64), np.zeros(0, np.int32))
 
 
 class _Lookup:
@@ -83,7 +95,7 @@ class _Lookup:
     def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
         order = np.argsort(keys)
         self.keys, self.values = keys[order], values[order]
-        bits = len(keys).bit_length() + 2
+        bits = len(keys).bit_length() + 1
         self.shift = np.uint64(64 - bits)
         self.key_at, self.value_at = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits)
         places = self._places(keys)
@@ -206,7 +218,7 @@ def code_lengths(strings: DataFrame, depth: int, task_rows: int = 400_000) -> Da
     return dealt.groupBy("task").cogroup(above.groupBy("task")).applyInArrow(finish, "key long, value double")
 
 
-def score_texts(docs: DataFrame, training: Column, depth: int = 5, chunk_bytes: int = 48 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, depth: int = 5, chunk_bytes: int = 20 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every text under a model of the rows where ``training`` (of ``doc_id``) holds.
 
     Columns: doc_id, training, n_bytes (coded bytes), n_tokens (words and the
@@ -262,7 +274,8 @@ def score_texts(docs: DataFrame, training: Column, depth: int = 5, chunk_bytes:
             for keys in _strings(found[:-1], depth):
                 total += length_of(keys).sum()
                 size += len(keys)
-            rows.append((size, len(found), int((counts > 0).sum()), float(np.log10(counts + 1).sum() - len(found) * math.log10(tokens + different + 1)), float(total)))
+            base = np.log10(counts + 1).sum() - len(found) * math.log10(tokens + different + 1)
+            rows.append((size, len(found), int((counts > 0).sum()), float(base), float(total)))
         columns = dict(zip(("n_bytes", "n_tokens", "n_known", "base_score", "score"), map(pa.array, zip(*rows))))
         return pa.table({"doc_id": table.column("doc_id"), "training": table.column("training")} | columns)
 

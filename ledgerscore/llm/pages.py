@@ -178,12 +178,14 @@ def article_text(page: str | None, scores: Scores) -> str:
 def learn_scores(pages: DataFrame, training_pages: int = 2_000, html_col: str = "html") -> Scores:
     """Log odds of words and tags to be in an article, from pages that mark theirs.
 
-    At most ``training_pages`` pages with an ``article`` or ``main`` element,
-    chosen by a hash of their content, are read.  Without any, each word counts
-    1 and each tag of a block -1.
+    At most ``training_pages`` different pages with an ``article`` or ``main``
+    element, those with the smallest hashes, are read.  Without any, each word
+    counts 1 and each tag of a block -1.
     """
     page = F.col(f"`{html_col}`").cast("string")
-    marked = pages.select(page.alias("page")).where(page.rlike("(?i)<(article|main)[\\s>]")).orderBy(F.xxhash64("page"), "page").limit(training_pages)
+    marked = pages.select(page.alias("page"), F.xxhash64(page).alias("hash")).where(page.rlike("(?i)<(article|main)[\\s>]"))
+    last = marked.select("hash").distinct().orderBy("hash").limit(training_pages).agg(F.max("hash")).first()[0]
+    marked = marked.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("page").alias("page")).select("page")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inside, outside = Counter(), Counter()

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerscore.llm.common import written
+from ledgerscore.llm.common import sized_batches, written
 
 #: Characters that end a piece of text; phrases don't cross them.
 PIECE_ENDS = "[.,;:!?\\x0A-\\x0D]+"
@@ -103,7 +103,7 @@ def shard_automata(docs: DataFrame, ranges: int, text_col: str, language_col: st
     )
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sized_batches(batches, "text", 4 * shard_words):
             pieces = pc.replace_substring_regex(pc.ascii_lower(batch["text"]), PIECE_ENDS, f" {_END} ")
             pieces = pc.binary_join_element_wise(pieces, _END, " ")
             for language in pc.unique(batch["language"]):
@@ -167,7 +167,7 @@ def _frequent(table: pa.Table, least: int) -> pa.Table:
     )
 
 
-def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", language_col: str = "lang", range_bytes: int = 16 << 20, shard_words: int = 1 << 20) -> DataFrame:
+def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", language_col: str = "lang", range_bytes: int = 8 << 20, shard_words: int = 1 << 20) -> DataFrame:
     """language, ``size`` (1 to 3 words), phrase and count of the phrases that occur ``least`` times or more.
 
     Size 0 has the count of all words, in one or more rows for a language.
