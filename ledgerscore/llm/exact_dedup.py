@@ -127,8 +127,8 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     marked = written(_marked(docs, id_col, text_col, **options).select("doc_id", "row", "copy", "kept"), "kept-texts")
     text = F.coalesce(F.col(f"`{text_col}`").cast("string"), F.lit("")).cast("binary")
     kept = marked.where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("row").alias("_kept_row"))
-    docs = docs.withColumns({"_id": F.col(f"`{id_col}`"), "_row": F.xxhash64(text)})
-    left = docs.join(kept, F.col("_id").eqNullSafe(F.col("_kept_id")) & (F.col("_row") == F.col("_kept_row")), "left_semi")
+    rows = docs.select(F.struct("*").alias("_doc"), F.col(f"`{id_col}`").alias("_id"), F.xxhash64(text).alias("_row"))
+    left = rows.join(kept, F.col("_id").eqNullSafe(F.col("_kept_id")) & (F.col("_row") == F.col("_kept_row")), "left_semi")
     if not marked.where("copy > 1").isEmpty():
         left = left.dropDuplicates(["_id", "_row"])
-    return left.drop("_id", "_row")
+    return left.select("_doc.*")

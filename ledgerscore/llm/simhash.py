@@ -146,7 +146,7 @@ def near_links(distinct: DataFrame, most: int = 3, task_rows: int = 100_000) ->
         own = F.expr(f"shiftrightunsigned(value, {64 - depth})") if depth else F.lit(0).cast("long")
         child = F.expr(f"shiftrightunsigned(value, {64 - depth - STEP}) & {(1 << STEP) - 1}")
         other = F.col("a").bitwiseXOR(F.col("b")).bitwiseXOR(own)
-        masks = [m for m in range(1 << STEP) if m == 0 or depth >= width]
+        masks = range(1 << min(STEP, max(0, depth + STEP - width)))  # bits of the band never differ
         down = lambda prefix, bits: F.shiftleft(prefix, STEP).bitwiseOR(bits)
         todo = (
             todo.join(large, node, "left_semi")
@@ -204,5 +204,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     marked = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
     ids = written(marked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count("*").alias("rows")), "near-kept")
-    kept = docs.join(ids.select(F.col("doc_id").alias("_kept")), F.col(f"`{id_col}`").eqNullSafe(F.col("_kept")), "left_semi")
-    return kept if ids.where("rows > 1").isEmpty() else kept.dropDuplicates([id_col])
+    rows = docs.select(F.struct("*").alias("_row"), F.col(f"`{id_col}`").alias("_id"))
+    kept = rows.join(ids.select(F.col("doc_id").alias("_kept")), F.col("_id").eqNullSafe(F.col("_kept")), "left_semi")
+    kept = kept if ids.where("rows > 1").isEmpty() else kept.dropDuplicates(["_id"])
+    return kept.select("_row.*")

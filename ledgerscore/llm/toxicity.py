@@ -135,7 +135,6 @@ def learn_lexicon(
     docs: DataFrame,
     labels: DataFrame,
     training_rows: int = 50_000,
-    most_terms: int = 2_000,
     least_contexts: int = 5,
     most_chance: float = 0.01,
     id_col: str = "doc_id",
@@ -144,9 +143,9 @@ def learn_lexicon(
     """Fits a lexicon to ``labels`` (doc_id, toxic 0/1).
 
     At most ``training_rows`` labelled rows, chosen by a hash of the id, are
-    used, so they can go to every task.  Of the ``most_terms`` words that
-    tell toxic texts best, each 4.5 times as common there, the lexicon has those whose own evidence holds, however
-    common other terms are: seen in ``least_contexts`` different toxic texts or
+    used, so they can go to every task and what is learned from them stays
+    small.  Of the words that are 4.5 times as common in toxic texts, the
+    lexicon has all those whose own evidence holds, however common other terms are: seen in ``least_contexts`` different toxic texts or
     more, and in fewer clean ones, so often that chance would bring about a
     single such word in all texts with a probability of ``most_chance`` at most.
     Texts that share the context of a word count as one.  Rows without a label
@@ -173,11 +172,7 @@ def learn_lexicon(
         .where(F.col("n1") + F.col("n0") >= least_contexts),
         "toxicity-words",
     )
-    candidates = (
-        common.where((F.col("n1") >= least_contexts) & (F.log(share(1) / share(0)) > 1.5))
-        .orderBy((F.col("n1") * F.log(share(1) / share(0))).desc(), "term")
-        .limit(most_terms)
-    )
+    candidates = common.where((F.col("n1") >= least_contexts) & (F.log(share(1) / share(0)) > 1.5))
     in_texts = {r["term"]: r for r in candidates.collect()}
     contexts = written(_contexts(training, list(in_texts)), "toxicity-contexts")
     counts = [F.count_if(F.col("toxic") == 1).alias("n1"), F.count_if(F.col("toxic") == 0).alias("n0")]
@@ -189,11 +184,12 @@ def learn_lexicon(
         seen = {n: min(r[n], in_texts[r["term"]][n]) for n in ("n1", "n0")}
         if seen["n1"] >= least_contexts and seen["n1"] > seen["n0"] and _surprise(seen["n1"], seen["n0"], sizes[1] / (sizes[0] + sizes[1])) >= least_surprise:
             weights[r["term"]] = odds(seen)
+    contexts = contexts.where(F.col("term").isin(list(weights)))
     phrases = contexts.where("before <> ''").select("toxic", "term", F.concat_ws(" ", "before", "term").alias("phrase"), F.col("after").alias("rest")).union(
         contexts.where("after <> ''").select("toxic", "term", F.concat_ws(" ", "term", "after"), "before")
     )
-    harmless = phrases.groupBy("term", "phrase").agg(*counts).where(F.col("n0") >= least_contexts).orderBy(F.desc("n0"), "phrase").limit(most_terms)
-    exceptions = {r["phrase"]: r["term"] for r in harmless.collect() if r["term"] in weights and odds(r) < 0}
+    harmless = phrases.groupBy("term", "phrase").agg(*counts).where(F.col("n0") >= least_contexts)
+    exceptions = {r["phrase"]: r["term"] for r in harmless.collect() if odds(r) < 0}
     lexicon = Lexicon(weights, exceptions)
     densities = _densities(training, lexicon, "toxic int").groupBy(F.round("density", 2).alias("x"), "toxic").count()
     lexicon.intercept, lexicon.slope = _calibrated([tuple(r) for r in densities.collect()])
