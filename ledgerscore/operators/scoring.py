@@ -403,6 +403,8 @@ SELECT cluster_id, CAST(rank AS INTEGER) AS rank, feature, mean_z FROM (
 
 EXPORTED_SCORES_SQL = f"SELECT walletaddress, score FROM ({SCORE_LEDGER_SQL})"
 
+SORTED_SCORES_SQL = f"SELECT walletaddress, score, row_number() OVER (ORDER BY walletaddress) - 1 AS position FROM ({SCORE_LEDGER_SQL})"
+
 FEATURE_DRIFT_SQL = f"""
 WITH feats AS ({WALLET_FEATURES_SQL}),
 long AS (UNPIVOT (SELECT * FROM feats) ON COLUMNS(* EXCLUDE (walletaddress)) INTO NAME feature VALUE x),

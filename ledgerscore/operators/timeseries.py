@@ -81,6 +81,35 @@ def approx_feature_quantiles(features: DataFrame, accuracy: int = 10_000) -> Dat
 
 # Reference SQL (DuckDB dialect) for the daily series, used by the tests.
 
+def wallet_sessions(ledger: DataFrame, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
+    """Bursts of activity: a wallet's rows with at most ``gap_ms`` from each to the next.
+
+    Rows in the same stretch of ``gap_ms`` always belong together, so they are
+    summed up before the shuffle.  Only these sums are put in order, and a
+    wallet has no more of them than its time span has stretches, however many
+    rows it has.
+    """
+    by_time = Window.partitionBy("walletaddress").orderBy("start_ms")
+    stretches = (
+        ledger.where("userWallet IS NOT NULL AND timestamp IS NOT NULL")
+        .groupBy(F.col("userWallet").alias("walletaddress"), F.floor(F.col("timestamp") / gap_ms).alias("stretch"))
+        .agg(
+            F.min("timestamp").alias("start_ms"),
+            F.max("timestamp").alias("end_ms"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("action") == "redeemunderlying").alias("n_redeems"),
+        )
+    )
+    starts = F.coalesce(F.col("start_ms") - F.lag("end_ms").over(by_time) > gap_ms, F.lit(True)).cast("int")
+    return (
+        stretches.withColumn("starts", starts)
+        .withColumn("session", F.sum("starts").over(by_time))
+        .groupBy("walletaddress", "session")
+        .agg(F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms"), F.sum("n_rows").alias("n_rows"), F.sum("n_redeems").alias("n_redeems"))
+        .drop("session")
+    )
+
+
 WALLET_DAILY_FLOWS_SQL = f"""
 WITH d AS (
   SELECT walletaddress, date, count(*) AS n_rows,
@@ -109,7 +138,20 @@ SELECT walletaddress, count(*) AS n_days,
 FROM ({WALLET_DAILY_FLOWS_SQL}) GROUP BY walletaddress
 """
 
+WALLET_SESSIONS_SQL = """
+WITH t AS (
+  SELECT userWallet AS walletaddress, timestamp AS ms, action,
+         coalesce(timestamp - lag(timestamp) OVER w > 1800000, true) AS starts
+  FROM lending_tx WHERE userWallet IS NOT NULL AND timestamp IS NOT NULL
+  WINDOW w AS (PARTITION BY userWallet ORDER BY timestamp)
+), s AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY walletaddress ORDER BY ms) AS session FROM t)
+SELECT walletaddress, min(ms) AS start_ms, max(ms) AS end_ms, count(*) AS n_rows,
+       count(*) FILTER (WHERE action = 'redeemunderlying') AS n_redeems
+FROM s GROUP BY walletaddress, session
+"""
+
 TIMESERIES_SQL_CASES = [
+    ("wallet_sessions", WALLET_SESSIONS_SQL, ["walletaddress", "start_ms"]),
     ("wallet_daily_flows", WALLET_DAILY_FLOWS_SQL, ["walletaddress", "date"]),
     ("wallet_deposit_moving_average", WALLET_DEPOSIT_MOVING_AVERAGE_SQL, ["walletaddress", "date"]),
     ("wallet_net_flow_volatility", WALLET_NET_FLOW_VOLATILITY_SQL, ["walletaddress"]),

@@ -22,7 +22,7 @@ def build_parser() -> argparse.ArgumentParser:
     score.add_argument("--model", required=True)
     score.add_argument("--output", required=True)
     score.add_argument("--format", default="parquet", choices=["parquet", "json", "jsonl"])
-    score.add_argument("--output-format", default="parquet", choices=["parquet", "jsonl", "object"], help="object: JSON objects of wallet to score, several for many wallets")
+    score.add_argument("--output-format", default="parquet", choices=["parquet", "jsonl", "object", "sorted"], help="object: JSON objects of wallet to score, several for many wallets; sorted: the same with all wallets in one order over the files")
     feats = sub.add_parser("features", help="build the wallet feature table")
     feats.add_argument("--input", required=True)
     feats.add_argument("--output", required=True)

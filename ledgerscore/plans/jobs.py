@@ -32,6 +32,7 @@ from ledgerscore.sources.ledger import read_transactions
 from ledgerscore.sources.model_store import FrozenModel, load_model, model_to_tables, save_model_tables
 from ledgerscore.sources.schemas import SCORE_WEIGHTS_SCHEMA
 from ledgerscore.sources.sinks import has_wallets, object_files, write_scores
+from ledgerscore.sources.storage import fresh_dir, published
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
@@ -54,13 +55,20 @@ def run_build_features(spark: SparkSession, input_path: str, output_path: str, f
 def run_score_ledger(
     spark: SparkSession, input_path: str, model_dir: str, output_path: str, fmt: str = "parquet", out_fmt: str = "parquet"
 ) -> bool:
-    """Ledger + model bundle -> scores table; writes nothing for an empty ledger."""
+    """Ledger + model bundle -> scores at ``output_path``; writes nothing for an empty ledger.
+
+    The scores appear there whole: a delivery with malformed records fails and
+    leaves none.
+    """
     model = load_model(spark, model_dir)
     tx = normalize_ledger(read_transactions(spark, input_path, fmt))
+    if fmt != "parquet":  # JSON is parsed once, not for each step
+        tx = materialize(tx, fresh_dir(spark, "json-ledger"))
     if not has_wallets(tx):
         return False
-    n_files = object_files(tx) if out_fmt == "object" else 1
-    write_scores(score_ledger_table(tx, model), output_path, out_fmt, n_files=n_files)
+    n_files = object_files(tx) if out_fmt in ("object", "sorted") else 1
+    with published(spark, output_path) as staged:
+        write_scores(score_ledger_table(tx, model), staged, out_fmt, n_files=n_files)
     return True
 
 

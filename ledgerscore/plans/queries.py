@@ -34,7 +34,7 @@ from ledgerscore.sources.model_store import (
     save_model_tables,
 )
 from ledgerscore.sources.schemas import SCORES_SCHEMA
-from ledgerscore.sources.sinks import has_wallets, object_files, read_scores_object, write_scores_object
+from ledgerscore.sources.sinks import has_wallets, object_files, read_scores_object, read_sorted_scores, write_scores_object, write_sorted_scores
 from ledgerscore.sources.storage import fresh_dir
 
 
@@ -227,6 +227,10 @@ def wallet_deposit_moving_average(spark: SparkSession, tables_dir: str) -> DataF
     return timeseries.deposit_moving_average(timeseries.wallet_daily_flows(_tx(spark, tables_dir)))
 
 
+def wallet_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeseries.wallet_sessions(src.read_lending_tx(spark, tables_dir))
+
+
 def wallet_net_flow_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.net_flow_volatility(timeseries.wallet_daily_flows(_tx(spark, tables_dir)))
 
@@ -371,6 +375,16 @@ def export_scores_object(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_scores_object(spark, target)
 
 
+def sorted_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores written in one ascending order of wallets over many files, returned as read back."""
+    target = fresh_dir(spark, "sorted-scores")
+    tx = _tx(spark, tables_dir)
+    if not has_wallets(tx):
+        return spark.createDataFrame([], "walletaddress string, score int, position bigint")
+    write_sorted_scores(_scores(spark, tables_dir), target, object_files(tx))
+    return read_sorted_scores(spark, target)
+
+
 def extreme_wallets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.extreme_wallets(_scores(spark, tables_dir))
 

@@ -16,6 +16,8 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -76,3 +78,23 @@ def new_run_dir(parent: str) -> str:
     """A fresh ``run=<id>`` folder under ``parent`` for one write attempt."""
     return os.path.join(parent, f"run={uuid.uuid4().hex}")
 
+
+
+@contextmanager
+def published(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder beside ``path`` to write to, renamed to ``path`` once the block has ended well.
+
+    If the block fails, the folder goes and ``path`` never exists, so that
+    readers see a whole output or none.
+    """
+    if path_exists(spark, path):
+        raise FileExistsError(f"{path} exists")
+    staged = f"{path.rstrip('/')}.unfinished-{uuid.uuid4().hex}"
+    try:
+        yield staged
+        fs, source = _fs_path(spark, staged)
+        if not fs.rename(source, _fs_path(spark, path)[1]):
+            raise OSError(f"{staged} could not be renamed to {path}")
+    except BaseException:
+        remove_made(spark, staged)
+        raise

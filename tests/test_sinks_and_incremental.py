@@ -20,7 +20,8 @@ from ledgerscore.plans.cli import main
 from ledgerscore.plans.jobs import run_score_ledger
 from ledgerscore.sources.ledger import read_transactions
 from ledgerscore.sources.model_store import ModelError, load_model, model_to_tables, save_model_tables
-from ledgerscore.sources.sinks import read_scores_object, write_scores_object
+from ledgerscore.sources.sinks import read_scores_object, read_sorted_scores, write_scores_object, write_sorted_scores
+from ledgerscore.sources.storage import published
 from ledgerscore.streaming.scores import latest_scores, start_wallet_score_stream, stream_wallet_scores
 from tests.helpers import GOLDEN_ROWS, ledger
 from tests.test_golden import TOY
@@ -178,3 +179,39 @@ def test_stream_equals_batch_across_restart(spark):
     q = start_wallet_score_stream(spark, landing, TOY, state, file_pattern="*.parquet", max_files_per_trigger=1)
     q.awaitTermination()
     assert _rows(latest_scores(spark, state)) == _rows(_batch_scores(raw))
+
+
+def test_a_malformed_delivery_leaves_no_scores(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="delivery-")
+    record = {"userWallet": "0xa", "timestamp": 1, "action": "deposit", "actionData": {"amount": "7"}}  # made up for the test
+    whole = json.dumps([record] * 50)
+    os.mkdir(folder + "/in")
+    for name, text in (("a", whole), ("b", whole[:-20])):
+        with open(f"{folder}/in/{name}.json", "w") as file:
+            file.write(text)
+    with pytest.raises(Exception, match="[Mm]alformed"):
+        run_score_ledger(spark, folder + "/in", sf001, folder + "/out", "json", "object")
+    assert os.listdir(folder) == ["in"]
+    assert run_score_ledger(spark, folder + "/in/a.json", sf001, folder + "/out", "json", "object")
+    assert sorted(os.listdir(folder)) == ["in", "out"]
+    with pytest.raises(FileExistsError):
+        run_score_ledger(spark, folder + "/in/a.json", sf001, folder + "/out", "json", "object")
+
+
+def test_output_that_fails_while_it_is_written_disappears(spark):
+    folder = tempfile.mkdtemp(prefix="published-")
+    with pytest.raises(ZeroDivisionError), published(spark, folder + "/out") as staged:
+        spark.range(3).write.parquet(staged)
+        1 / 0
+    assert os.listdir(folder) == []
+
+
+def test_sorted_scores_run_on_from_file_to_file(spark):
+    path = tempfile.mkdtemp(prefix="sorted-") + "/out"
+    wallets = [f"0x{(i * 7919) % 5000:04x}" for i in range(5000)] + ["é\"\\", "Z", "\U0001f600", "￮"]
+    write_sorted_scores(spark.createDataFrame([(w, i) for i, w in enumerate(wallets)], "walletaddress string, score int"), path, 7)
+    files = [open(f"{path}/{name}").read() for name in sorted(os.listdir(path)) if name.startswith("part")]
+    read = [(key, score) for text in files for key, score in json.loads(text).items()]
+    assert len(files) > 1 and [k for k, _ in read] == sorted(wallets, key=str.encode)
+    assert dict(read) == {w: i for i, w in enumerate(wallets)}
+    assert [tuple(r) for r in read_sorted_scores(spark, path).orderBy("position").collect()] == [(*r, i) for i, r in enumerate(read)]
