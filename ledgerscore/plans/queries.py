@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.functions.time import event_date, event_time
 from ledgerscore.operators import features as feat
-from ledgerscore.operators import reports, scoring, segments, timeseries, training, valuation
+from ledgerscore.operators import reports, robust, scoring, segments, timeseries, training, valuation
 from ledgerscore.operators.normalize import (
     normalize_ledger as _normalize,
     payload_fields,
@@ -482,9 +482,7 @@ def pca_explained_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fit_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k = 5 segments of every wallet's projected vector; centroids written as model_centroids."""
-    features, scaler, pca = _pca(spark, tables_dir)
-    vectors = materialize(training.project(features, scaler, pca), fresh_dir(spark, "projected"))
-    dims = [f"_p{c}" for c in range(pca.n_kept)]
+    vectors, dims = _projected(spark, tables_dir)
     centers = training.fit_kmeans(vectors, dims)
     target = fresh_dir(spark, "kmeans")
     cents = spark.createDataFrame(list(enumerate(centers)), "cluster_id int, center array<double>")
@@ -492,19 +490,38 @@ def fit_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training.kmeans_assignment(vectors, dims, centers, ["walletaddress"])
 
 
-def _curve(spark: SparkSession, tables_dir: str, silhouette: bool) -> list:
+def outlier_robust_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k = 5 segments that the farthest hundredth of the wallets has no part in; centroids written as model_centroids."""
+    vectors, dims = _projected(spark, tables_dir)
+    centers, cut = robust.fit_trimmed_kmeans(vectors, dims)
+    target = fresh_dir(spark, "trimmed-kmeans")
+    cents = spark.createDataFrame(list(enumerate(centers)), "cluster_id int, center array<double>")
+    cents.coalesce(1).write.parquet(os.path.join(target, "model_centroids.parquet"))
+    return robust.trimmed_segments(vectors, dims, centers, cut)
+
+
+def _projected(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
     features, scaler, pca = _pca(spark, tables_dir)
     vectors = materialize(training.project(features, scaler, pca), fresh_dir(spark, "projected"))
-    dims = [f"_p{c}" for c in range(pca.n_kept)]
-    return training.kmeans_cost_curve(vectors, dims, list(range(2, 11)), silhouette=silhouette)
+    return vectors, [f"_p{c}" for c in range(pca.n_kept)]
+
+
+def _sweep(spark: SparkSession, tables_dir: str, ks: range = range(2, 11)) -> tuple[DataFrame, list[str], dict]:
+    """k-means fits for every k, from starting points that larger k share with smaller ones."""
+    vectors, dims = _projected(spark, tables_dir)
+    if not training.has_two_distinct_vectors(vectors, dims):
+        return vectors, dims, {}
+    starts = training.starting_centers(vectors, dims, max(ks))
+    return vectors, dims, training.sweep_kmeans(vectors, dims, {k: starts[:k] for k in ks if k <= len(starts)})
 
 
 def elbow_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.createDataFrame([(k, w) for k, w, _ in _curve(spark, tables_dir, False)], "k int, wcss double")
+    _, _, fits = _sweep(spark, tables_dir)
+    return spark.createDataFrame([(k, sum(fit.squares)) for k, fit in fits.items()], "k int, wcss double")
 
 
 def silhouette_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.createDataFrame([(k, s) for k, _, s in _curve(spark, tables_dir, True)], "k int, silhouette double")
+    return spark.createDataFrame(list(training.sweep_silhouettes(*_sweep(spark, tables_dir)).items()), "k int, silhouette double")
 
 
 def train_scoring_model(spark: SparkSession, tables_dir: str) -> DataFrame:
