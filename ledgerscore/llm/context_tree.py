@@ -218,7 +218,7 @@ def code_lengths(strings: DataFrame, depth: int, task_rows: int = 400_000) -> Da
     return dealt.groupBy("task").cogroup(above.groupBy("task")).applyInArrow(finish, "key long, value double")
 
 
-def score_texts(docs: DataFrame, training: Column, depth: int = 5, chunk_bytes: int = 28 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, depth: int = 5, chunk_bytes: int = 24 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every text under a model of the rows where ``training`` (of ``doc_id``) holds.
 
     Columns: doc_id, training, n_bytes (coded bytes), n_tokens (words and the
