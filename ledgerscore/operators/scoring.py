@@ -12,6 +12,8 @@ model size instead of inlining features into components into distances.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from ledgerscore.functions.linear import (
     squared_distance_sql,
 )
 from ledgerscore.functions.numeric import finite_or_zero
-from ledgerscore.operators.features import WALLET_FEATURES_SQL
+from ledgerscore.operators.features import WALLET_FEATURES_SQL, finalize_features, latest_event_time, wallet_partials
 from ledgerscore.sources.model_store import FrozenModel
 
 # Score given when the model cannot place a wallet: no components, no
@@ -209,6 +211,22 @@ def score_features(features: DataFrame, model: FrozenModel, keep: list[str] | No
     )
 
 
+def split_wallet_scores(tx: DataFrame, model: FrozenModel) -> DataFrame:
+    """Wallets that share an address under several spellings, each with its own and the joint score.
+
+    The address is the wallet without spaces at its ends and with A-Z in lower case.
+    """
+    address = F.translate(F.btrim("walletaddress"), ascii_uppercase, ascii_lowercase)
+    anchor = latest_event_time(tx)
+    own = finalize_features(wallet_partials(tx), anchor, keep=["n_rows"])
+    own = score_features(own, model, keep=["n_rows"]).withColumn("address", address)
+    spelled = tx.withColumns({"_spelling": F.col("walletaddress"), "walletaddress": address})
+    several = (F.min("_spelling") < F.max("_spelling")).alias("_several")
+    joint = score_features(finalize_features(wallet_partials(spelled, extra=[several]).where("_several"), anchor), model)
+    joint = joint.select(F.col("walletaddress").alias("_address"), F.col("score").alias("merged_score"))
+    return own.join(joint, F.col("address") == F.col("_address")).select("address", "walletaddress", "n_rows", "score", "merged_score")
+
+
 def fallback_wallets(scores: DataFrame, model: FrozenModel) -> DataFrame:
     """walletaddress, reason, score of the wallets that got the neutral score.
 
@@ -307,6 +325,20 @@ SELECT a.walletaddress, a.cluster_id,
 FROM ({ASSIGN_CLUSTERS_SQL}) a LEFT JOIN model_bands b ON a.cluster_id = b.cluster_id
 """
 
+SPLIT_WALLET_SCORES_SQL = f"""
+WITH spelled AS (
+  SELECT *, translate(trim(userWallet, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS address FROM lending_tx
+), merged_tx AS (
+  SELECT * EXCLUDE (address) REPLACE (address AS userWallet) FROM spelled
+), spellings AS (
+  SELECT address, userWallet, count(*) AS n_rows, count(*) OVER (PARTITION BY address) AS n FROM spelled WHERE userWallet IS NOT NULL GROUP BY address, userWallet
+)
+SELECT s.address, s.userWallet AS walletaddress, s.n_rows, o.score, m.score AS merged_score
+FROM spellings s JOIN ({SCORE_LEDGER_SQL}) o ON o.walletaddress = s.userWallet
+JOIN ({SCORE_LEDGER_SQL.replace("lending_tx", "merged_tx")}) m ON m.walletaddress = s.address
+WHERE s.n > 1
+"""
+
 WALLET_CLUSTER_BAND_SQL = f"""
 SELECT a.walletaddress, a.cluster_id, b.score_min, b.score_max
 FROM ({ASSIGN_CLUSTERS_SQL}) a LEFT JOIN model_bands b ON a.cluster_id = b.cluster_id

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerscore.functions.time import event_date, event_time
 from ledgerscore.operators import features as feat
-from ledgerscore.operators import reports, robust, scoring, segments, timeseries, training, valuation
+from ledgerscore.operators import calibration, reports, robust, scoring, segments, supervised, timeseries, training, valuation
 from ledgerscore.operators.normalize import (
     normalize_ledger as _normalize,
     payload_fields,
@@ -263,6 +263,11 @@ def duplicate_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.duplicate_record_audit(src.read_lending_tx(spark, tables_dir))
 
 
+def payload_structure_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and types of each action's payload per month, with those that are new."""
+    return reports.payload_structure_changes(src.read_lending_tx(spark, tables_dir))
+
+
 def late_arrival_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_arrival_audit(src.read_lending_tx(spark, tables_dir))
 
@@ -336,6 +341,11 @@ def score_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(_scores(spark, tables_dir), fresh_dir(spark, "wallet-scores"))
 
 
+def split_wallet_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings that share an address: the score of each, and that of their joint history."""
+    return scoring.split_wallet_scores(_tx(spark, tables_dir), load_model(spark, tables_dir))
+
+
 def neutral_fallback_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = load_model(spark, tables_dir)
     return scoring.fallback_wallets(score_ledger_table(_tx(spark, tables_dir), model), model)
@@ -544,13 +554,32 @@ def train_and_score_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(scores, os.path.join(work, "scores"))
 
 
+def _liquidation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return materialize(supervised.liquidation_training_table(_tx(spark, tables_dir)), fresh_dir(spark, "liquidation-training"))
+
+
+def learn_score_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Goodness weights learned from later liquidations, written as a score_weights table."""
+    weights, model = src.read_score_weights(spark, tables_dir), load_model(spark, tables_dir)
+    learned = calibration.learn_score_weights(_liquidation_table(spark, tables_dir), weights, model)
+    learned = materialize(learned, fresh_dir(spark, "learned-weights"))
+    target = fresh_dir(spark, "score-weights")
+    learned.select("feature", "weight").coalesce(1).write.parquet(os.path.join(target, "score_weights.parquet"))
+    return learned
+
+
+def calibrated_score_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score bands cut where the liquidation rate falls, written as a table."""
+    weights, model = src.read_score_weights(spark, tables_dir), load_model(spark, tables_dir)
+    wallets = calibration.wallet_goodness(_liquidation_table(spark, tables_dir), weights, model)
+    return materialize(calibration.calibrated_bands(wallets), fresh_dir(spark, "calibrated-bands"))
+
+
 def supervised_score_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Liquidation-risk score learned from features before a time cut, with the
     held-out area under ROC as a column."""
-    from ledgerscore.operators.supervised import fit_liquidation_score, liquidation_training_table
-
-    table = materialize(liquidation_training_table(_tx(spark, tables_dir)), fresh_dir(spark, "liquidation-training"))
-    scored, auc = fit_liquidation_score(table)
+    table = _liquidation_table(spark, tables_dir)
+    scored, auc = supervised.fit_liquidation_score(table)
     return scored.withColumn("holdout_auc", F.lit(auc).cast("double"))
 
 
