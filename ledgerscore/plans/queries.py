@@ -433,6 +433,12 @@ def model_wcss(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.model_wcss(spark, _features(spark, tables_dir), load_model(spark, tables_dir))
 
 
+def model_silhouette_euclidean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silhouette of the frozen model's clusters with plain Euclidean distance, and its error bound."""
+    stored = lambda df: materialize(df, fresh_dir(spark, "silhouette-vectors"))
+    return segments.model_silhouette_euclidean(_features(spark, tables_dir), load_model(spark, tables_dir), stored)
+
+
 def model_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.model_silhouette(
         _features(spark, tables_dir), load_model(spark, tables_dir), lambda df: materialize(df, fresh_dir(spark, "projected"))

@@ -12,7 +12,8 @@ the changed wallets replaced) and rewrites the scores table from it.
 Snapshots and scores are written per batch id into a fresh ``run=<id>``
 folder, and a batch is committed by its scores' ``_SUCCESS`` file, so a
 replayed batch recomputes the same state from the same predecessor without
-overwriting anything.
+overwriting anything.  The folders of the last two batches stay, one to start a
+replay from; a stream removes those it wrote before, so disk use keeps level.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from ledgerscore.plans.incremental import scores_from_partials
 from ledgerscore.sources.model_store import FrozenModel, load_model
 from ledgerscore.sources.schemas import LENDING_TX_SCHEMA, SCORES_SCHEMA
 from ledgerscore.sources.ledger import table_path
-from ledgerscore.sources.storage import child_names, fresh_dir, is_folder, new_run_dir, path_exists
+from ledgerscore.sources.storage import child_names, fresh_dir, is_folder, new_run_dir, path_exists, remove_made
 
 
 def _committed_runs(spark: SparkSession, state_dir: str) -> dict[int, str]:
@@ -47,10 +48,15 @@ def _committed_runs(spark: SparkSession, state_dir: str) -> dict[int, str]:
     return out
 
 
-def _apply_batch(spark: SparkSession, model: FrozenModel, state_dir: str, changed: DataFrame, batch_id: int) -> None:
+def _apply_batch(spark: SparkSession, model: FrozenModel, state_dir: str, changed: DataFrame, batch_id: int) -> str:
+    """Bring snapshot and scores up to date with a micro-batch; returns the folder written."""
     runs = _committed_runs(spark, state_dir)
     earlier = sorted(b for b in runs if b < batch_id)
     run = new_run_dir(os.path.join(state_dir, f"batch={batch_id}"))
+    # The micro-batch is stored first: each use of it would run its aggregation again.
+    changed_path = os.path.join(run, "changed")
+    changed.write.parquet(changed_path)
+    changed = spark.read.parquet(changed_path)
     if earlier:
         old = spark.read.parquet(os.path.join(runs[earlier[-1]], "snapshot"))
         key = old["walletaddress"].eqNullSafe(changed["walletaddress"])
@@ -61,6 +67,8 @@ def _apply_batch(spark: SparkSession, model: FrozenModel, state_dir: str, change
     snapshot.write.parquet(snap_path)
     current = spark.read.parquet(snap_path)
     scores_from_partials(current, model).write.parquet(os.path.join(run, "scores"))
+    remove_made(spark, changed_path)
+    return run
 
 
 def start_wallet_score_stream(
@@ -80,10 +88,17 @@ def start_wallet_score_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = normalize_ledger(reader.parquet(ledger_dir))
     partials = stream.groupBy("walletaddress").agg(*partial_aggregates())
+    made: list[str] = []
+
+    def apply(df: DataFrame, batch_id: int) -> None:
+        made.append(_apply_batch(spark, model, state_dir, df, batch_id))
+        if len(made) > 2:
+            remove_made(spark, made.pop(0))
+
     writer = (
         partials.writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(state_dir, "_checkpoint"))
-        .foreachBatch(lambda df, batch_id: _apply_batch(spark, model, state_dir, df, batch_id))
+        .foreachBatch(apply)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from ledgerscore.operators import segments
 from ledgerscore.operators.robust import cut_off, fit_trimmed_kmeans, trimmed_segments
 from ledgerscore.operators.training import starting_centers, sweep_kmeans, sweep_silhouettes
 
@@ -74,3 +75,27 @@ def test_a_sweep_equals_separate_fits_from_the_same_starting_points(planted):
             b = min(pairs[i][near == j].mean() for j in range(len(expected)) if j != own)
             values.append(0.0 if same == 1 or max(a, b) == 0 else (b - a) / max(a, b))
         assert silhouettes[k] == pytest.approx(np.mean(values))
+
+
+def _plain_silhouette(points, clusters):
+    distances = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    values = []
+    for i, own in enumerate(clusters):
+        inner = distances[i][(clusters == own) & (np.arange(len(points)) != i)]
+        a, b = inner.mean() if len(inner) else None, min(distances[i][clusters == k].mean() for k in set(clusters) - {own})
+        values.append(0.0 if a is None or max(a, b) == 0 else (b - a) / max(a, b))
+    return float(np.mean(values))
+
+
+@pytest.mark.parametrize("sample", [40, 5000])
+def test_euclidean_silhouette_lies_within_its_bound(spark, sample):
+    random = np.random.default_rng(11)
+    clusters = np.array([0] * 900 + [1] * 400 + [2] * 150 + [4])  # one cluster has a single row
+    points = random.standard_t(3, size=(len(clusters), 2)) + clusters[:, None] * 1.5
+    rows = [(f"w{i}", int(k), *map(float, p)) for i, (k, p) in enumerate(zip(clusters, points))]
+    vectors = spark.createDataFrame(rows, "id string, k int, x double, y double").repartition(5)
+    found = segments.silhouette_euclidean(vectors, "id", "k", ["x", "y"], sample).first()
+    assert found.n_rows == len(rows) and abs(found.silhouette - _plain_silhouette(points, clusters)) <= found.error_bound + 1e-9
+    assert found.error_bound == 0 if sample == 5000 else 0 < found.error_bound < 0.1
+    alone = segments.silhouette_euclidean(vectors.where("k = 1"), "id", "k", ["x", "y"], sample).first()
+    assert alone.silhouette is None and alone.n_rows == 400

@@ -181,6 +181,17 @@ def test_stream_equals_batch_across_restart(spark):
     assert _rows(latest_scores(spark, state)) == _rows(_batch_scores(raw))
 
 
+def test_a_long_stream_keeps_two_batches(spark):
+    raw = _spread_ledger(spark)
+    landing, state = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    raw.repartition(5, "record_id").write.parquet(landing + "/ledger")
+    files = len([f for f in os.listdir(landing + "/ledger") if f.endswith(".parquet")])
+    start_wallet_score_stream(spark, landing + "/ledger", TOY, state, max_files_per_trigger=1).awaitTermination()
+    left = [run for batch in os.listdir(state) if batch.startswith("batch=") for run in os.listdir(f"{state}/{batch}") if run.startswith("run=")]
+    assert files > 2 and len(left) == 2
+    assert _rows(latest_scores(spark, state)) == _rows(_batch_scores(raw))
+
+
 def test_a_malformed_delivery_leaves_no_scores(spark, sf001):
     folder = tempfile.mkdtemp(prefix="delivery-")
     record = {"userWallet": "0xa", "timestamp": 1, "action": "deposit", "actionData": {"amount": "7"}}  # made up for the test
