@@ -64,7 +64,7 @@ def learn_score_weights(table: DataFrame, weights: DataFrame, model: FrozenModel
     sign = np.array(list(signs.values()))
     best = nonnegative_fit(cov[:-1, :-1] * np.outer(sign, sign), -cov[:-1, -1] * sign) * sign
     # From the table's own units of deviation to those of the model.
-    learned = [(name, float(b * fitted.scales[-1] * scale[name] / s)) for name, b, s in zip(signs, best, fitted.scales)]
+    learned = [(name, float(b * fitted.scales[-1] * scale[name] / s) + 0.0) for name, b, s in zip(signs, best, fitted.scales)]
     found = table.sparkSession.createDataFrame(learned, "_feature string, _learned double")
     return weights.join(found, F.col("feature") == F.col("_feature"), "left").select(
         "feature", F.col("weight").alias("default_weight"), F.coalesce("_learned", F.lit(0.0)).alias("weight")

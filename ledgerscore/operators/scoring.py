@@ -105,6 +105,7 @@ def band_limits(model: FrozenModel, cluster: Column) -> tuple[Column, Column]:
 # Stage column lists per model, reused across plans: building them costs one
 # call into the JVM per column, which matters for jobs that score repeatedly.
 _STAGE_CACHE: dict[tuple, tuple[FrozenModel, list[list[Column]]]] = {}
+_MOST_CACHED = 32
 
 
 def _stage_columns(model: FrozenModel, present: tuple[str, ...]) -> list[list[Column]]:
@@ -126,6 +127,8 @@ def _stage_columns(model: FrozenModel, present: tuple[str, ...]) -> list[list[Co
             [F.expr(squared_distance_sql(ps, center)).alias(_d(k)) for k, center in pairs]
             + [F.expr(discriminant_sql(ps, center)).alias(_s(k)) for k, center in pairs]
         )
+    if len(_STAGE_CACHE) >= _MOST_CACHED:
+        _STAGE_CACHE.pop(next(iter(_STAGE_CACHE)))  # the oldest
     _STAGE_CACHE[key] = (model, stages)
     return stages
 
