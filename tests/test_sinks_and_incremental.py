@@ -150,6 +150,14 @@ def test_upsert_keeps_the_scores_of_every_day(spark):
         assert _rows(got) == _rows(_batch_scores(raw.filter(F.dayofmonth("createdAt") <= day)))
 
 
+def test_upsert_stores_a_wallets_state_only_when_its_rows_change_it(spark):
+    raw, state = _spread_ledger(spark), tempfile.mkdtemp(prefix="upsert-")
+    incremental.run_upsert(spark, raw, TOY, state)
+    stored = spark.read.parquet(os.path.join(incremental.committed_blocks(spark, state)[0], "partials"))
+    changes = raw.select("userWallet", F.to_date("createdAt")).distinct()
+    assert stored.count() == changes.count() < 3 * raw.select("userWallet").distinct().count()
+
+
 def test_stream_reads_every_part_file(spark):
     folder = tempfile.mkdtemp(prefix="stream-tables-")
     save_model_tables(model_to_tables(spark, TOY), folder)
