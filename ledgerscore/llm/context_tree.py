@@ -12,6 +12,7 @@ met says nothing, and the longest one that it met decides in its place.
 The corpus sets the model's size, so the model is never sent whole to a task.
 Documents are dealt into chunks; for each chunk, its different words and byte
 strings are joined with their counts and code lengths and meet its documents.
+Every chunk has a task of its own, so that no task holds several of them.
 """
 
 from __future__ import annotations
@@ -182,7 +183,7 @@ def code_lengths(strings: DataFrame, depth: int, task_rows: int = 400_000) -> Da
     top = max(depth - 2, 0)
     tasks = strings.count() // task_rows + 1
     task = lambda context: F.pmod(F.xxhash64(context.bitwiseAND(F.lit(_last_bytes(top)))), F.lit(tasks)).cast("int").alias("task")
-    dealt = strings.select(task(F.shiftright("key", 8)), "key", "count")
+    dealt = strings.select(task(F.shiftright("key", 8)), "key", "count").repartitionById(tasks, "task")
 
     def branch(table: pa.Table) -> _Branch:
         return _Branch(table.column("key").to_numpy(), table.column("count").to_numpy(), depth, top)
@@ -214,7 +215,7 @@ def code_lengths(strings: DataFrame, depth: int, task_rows: int = 400_000) -> Da
         order = np.argsort(context << 8 | node)  # as the branch has them
         return pa.table({"key": table.column("key"), "value": found.code_lengths(*(c[order] for c in decided))})
 
-    above = path.select(task(F.col("context")), "context", "node", "sure", "left", "ends")
+    above = path.select(task(F.col("context")), "context", "node", "sure", "left", "ends").repartitionById(tasks, "task")
     return dealt.groupBy("task").cogroup(above.groupBy("task")).applyInArrow(finish, "key long, value double")
 
 
@@ -230,7 +231,7 @@ def score_texts(docs: DataFrame, training: Column, depth: int = 5, chunk_bytes:
     """
     source = text_bytes(docs, id_col, text_col)
     chunks = (source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes + 1
-    dealt = source.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk"), "doc_id", F.coalesce(training, F.lit(False)).alias("training"), "text")
+    dealt = source.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)).cast("int").alias("chunk"), "doc_id", F.coalesce(training, F.lit(False)).alias("training"), "text").repartitionById(chunks, "chunk")
 
     def gather(table: pa.Table) -> pa.Table:
         words, strings = {False: Counter(), True: Counter()}, _Tally()
@@ -257,7 +258,7 @@ def score_texts(docs: DataFrame, training: Column, depth: int = 5, chunk_bytes:
     tokens, different = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
     lengths = code_lengths(totals.where(F.col("kind") == _STRING).select("key", "count"), depth)
     values = words.select("kind", "key", F.col("count").cast("double").alias("value")).union(lengths.select(F.lit(_STRING).cast("byte"), "key", "value"))
-    known = seen.select("chunk", "kind", "key").join(written(values, "model-values"), ["kind", "key"])
+    known = seen.select("chunk", "kind", "key").join(written(values, "model-values"), ["kind", "key"]).select("chunk", "kind", "key", "value").repartitionById(chunks, "chunk")
 
     def score(table: pa.Table, model: pa.Table) -> pa.Table:
         kind, key, value = (model.column(c).to_numpy() for c in ("kind", "key", "value"))

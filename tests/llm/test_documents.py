@@ -202,6 +202,13 @@ def test_model_probabilities_sum_to_one_and_learn(spark):
     assert (found[50].n_tokens, found[50].n_known, found[51].n_known, found[52].n_tokens) == (4, 4, 1, 1)
 
 
+def test_no_task_scores_several_chunks_of_texts(spark):
+    docs = spark.range(600).select(F.col("id").alias("doc_id"), F.lpad(F.col("id").cast("string"), 100, "word ").alias("text"))
+    scored = context_tree.score_texts(docs, F.col("doc_id") < 500, depth=1, chunk_bytes=5001)
+    rows = scored.groupBy(F.spark_partition_id()).count().collect()
+    assert (len(rows), sum(r["count"] for r in rows)) == (12, 600)
+
+
 def test_license_notices_are_found_with_small_changes(spark):
     notice = "Licensed under the Apache Software License, version 2.0"
     rows = [(1, f"é text before. {notice}. After."), (2, "A license to thrill"), (3, None), (4, "Released under the MIT License.\nLicensed under CC BY-NC 4.0.")]
