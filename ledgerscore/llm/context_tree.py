@@ -91,27 +91,24 @@ class _Tally:
 
 
 class _Lookup:
-    """Values of numbers, found in a table by a hash; a search finds those whose place another one took."""
+    """Values of numbers, whose positions a table has by a hash; a search finds those whose place another one took."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
         order = np.argsort(keys)
         self.keys, self.values = keys[order], values[order]
         bits = len(keys).bit_length() + 1
         self.shift = np.uint64(64 - bits)
-        self.key_at, self.value_at = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits)
-        places = self._places(keys)
-        self.key_at[places] = keys
-        self.value_at[places] = values
+        self.at = np.zeros(1 << bits, np.int32)
+        self.at[self._places(self.keys)] = np.arange(len(keys), dtype=np.int32)
 
     def _places(self, keys: np.ndarray) -> np.ndarray:
         return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        places = self._places(keys)
-        found = self.value_at[places]
-        others = np.flatnonzero(self.key_at[places] != keys)
-        found[others] = self.values[np.searchsorted(self.keys, keys[others])]
-        return found
+        at = self.at[self._places(keys)]
+        others = np.flatnonzero(self.keys[at] != keys)
+        at[others] = np.searchsorted(self.keys, keys[others])
+        return self.values[at]
 
 
 def _log_gamma(x, maths):
@@ -170,7 +167,7 @@ class _Branch:
         return np.log10(np.where(self.bits == 1, one, 1 - one)).sum(axis=0)
 
 
-def code_lengths(strings: DataFrame, depth: int, task_rows: int = 400_000) -> DataFrame:
+def code_lengths(strings: DataFrame, depth: int, task_rows: int = 200_000) -> DataFrame:
     """``value``, the log10 probability of each string's last byte after the ones before it.
 
     ``strings`` is a stored table with ``key`` (``depth`` + 1 bytes as a number)
